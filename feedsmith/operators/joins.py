@@ -1,0 +1,29 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast.  Lookup
+# sides here carry a handful of short columns, so this bounds the broadcast
+# to a few tens of megabytes whatever the size of the data.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to a lookup table.
+
+    The lookup side is broadcast when its row count is proven to be at most
+    ``max_rows``; otherwise the join is left to a shuffle join, where adaptive
+    execution splits skewed keys.
+    """
+    if fits_broadcast(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
