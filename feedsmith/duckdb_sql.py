@@ -201,3 +201,66 @@ SELECT source_file, column_name, value, problem FROM (
   {" UNION ALL ".join(f"SELECT source_file, '{c}' AS column_name, {c} AS value, 'too_long' AS problem FROM withloc WHERE length({c}) > 255" for c in ["session_id", "event_type", "content_type", "device_type", "province", "city", "location"])}
   UNION ALL SELECT source_file, 'user_id', CAST(user_id AS VARCHAR), 'out_of_range' FROM withloc WHERE user_id > 2147483647
   UNION ALL SELECT source_file, 'play_time_ms', CAST(play_time_ms AS VARCHAR), 'out_of_range' FROM withloc WHERE play_time_ms > 2147483647)"""
+
+_FILE_DATE = "CAST(regexp_extract(source_file, 'views/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE)"
+
+LATE_ROWS_REPORT_SQL = f"""WITH t AS (SELECT source_file, {_FILE_DATE} AS file_date,
+  {_ts(_nt('start_watching'))} AS s FROM view_feed)
+SELECT source_file, file_date, count(*) AS late_rows, min(s) AS earliest
+FROM t WHERE s < CAST(file_date - 1 AS TIMESTAMP) GROUP BY source_file, file_date"""
+
+_ROW_TEXT = " || chr(31) || ".join(f"CASE WHEN {c} IS NULL THEN 'n' ELSE 'v' || {c} END" for c in _NINE)
+
+RESENT_FILE_DETECTION_SQL = f"""WITH f AS (SELECT source_file, min(loaded_at) AS loaded, count(*) AS rows,
+  string_agg({_ROW_TEXT}, chr(30) ORDER BY {_ROW_TEXT}) AS content FROM view_feed GROUP BY source_file),
+o AS (SELECT *, first_value(source_file) OVER (PARTITION BY content ORDER BY loaded, source_file) AS same_as FROM f)
+SELECT source_file, same_as, rows FROM o WHERE source_file <> same_as"""
+
+BAD_ROW_QUARANTINE_SQL = f"""WITH t AS (SELECT *, TRY_CAST({_nt('iduser')} AS DECIMAL(38,9)) AS u,
+  TRY_CAST({_nt('playing_time_ms')} AS DECIMAL(38,9)) AS p, {_ts(_nt('start_watching'))} AS s FROM view_feed),
+r AS (SELECT {_NINE_LIST}, source_file, loaded_at,
+  CASE WHEN u IS NULL THEN 'missing_id' WHEN u < 0 OR u > {USER_ID_MAX} THEN 'id_out_of_range'
+       WHEN s IS NULL THEN 'bad_time' WHEN p < 0 THEN 'negative_play_time' END AS reason FROM t)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+TABLE_SCAN_SQL = "SELECT * FROM view_fact"
+
+_FACT_ORDER = _ALL_ORDER
+
+SURROGATE_KEY_SQL = f"SELECT id, row_number() OVER (ORDER BY {_FACT_ORDER}) AS new_id FROM view_fact"
+
+FACT_UPSERT_LATEST_SQL = f"""{_LATEST},
+j AS (SELECT s.id AS sid, i.user_id IS NOT NULL AS has_i,
+  coalesce(s.user_id, i.user_id) AS user_id, coalesce(s.session_id, i.session_id) AS session_id,
+  coalesce(s.event_type, i.event_type) AS event_type,
+  i.user_id IS NOT NULL AND (s.id IS NULL OR i.event_time > s.event_time
+    OR (i.event_time IS NULL AND s.event_time IS NOT NULL)
+    OR i.event_time IS NOT DISTINCT FROM s.event_time) AS win,
+  s.event_time AS s_event_time, i.event_time AS i_event_time, s.content_type AS s_content_type,
+  i.content_type AS i_content_type, s.device_type AS s_device_type, i.device_type AS i_device_type,
+  s.province AS s_province, i.province AS i_province, s.city AS s_city, i.city AS i_city,
+  s.location AS s_location, i.location AS i_location, s.play_time_ms AS s_play_time_ms,
+  i.play_time_ms AS i_play_time_ms
+  FROM view_fact s FULL OUTER JOIN latest i
+  ON s.user_id = i.user_id AND s.session_id = i.session_id AND s.event_type = i.event_type),
+m AS (SELECT sid, user_id, session_id, event_type,
+  {", ".join(f"CASE WHEN win THEN i_{c} ELSE s_{c} END AS {c}" for c in ["event_time", "content_type", "device_type", "province", "city", "location", "play_time_ms"])}
+  FROM j)
+SELECT sid AS id, {_COLS} FROM m WHERE sid IS NOT NULL
+UNION ALL
+SELECT (SELECT max(id) FROM view_fact) + row_number() OVER (ORDER BY {_ALL_ORDER}) AS id, {_COLS}
+FROM m WHERE sid IS NULL"""
+
+_TYPED_WITH_DATE = _TYPED.replace("source_file, loaded_at\nFROM view_feed", f"source_file, loaded_at, {_FILE_DATE} AS file_date\nFROM view_feed")
+
+DAILY_PARTITION_LOAD_SQL = f"""WITH typed AS ({_TYPED_WITH_DATE}),
+clean AS ({_CLEAN.replace("FROM typed", ", file_date FROM typed")}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY file_date, user_id, session_id, event_type
+  ORDER BY event_time DESC NULLS FIRST, {_REST_ORDER}) AS rn FROM clean)
+SELECT file_date, {_COLS} FROM ranked WHERE rn = 1"""
+
+RESUME_UNLOADED_FILES_SQL = f"""WITH pending AS (SELECT DISTINCT source_file FROM view_feed
+  WHERE source_file NOT IN (SELECT source_file FROM load_log WHERE status = 'committed')),
+typed AS ({_TYPED.replace("FROM view_feed", "FROM view_feed WHERE source_file IN (SELECT source_file FROM pending)")}),
+clean AS ({_CLEAN}), {_RANKED}
+SELECT {_COLS} FROM ranked WHERE row_num = 1"""

@@ -17,11 +17,13 @@ from feedsmith.functions import (
     clamp, coerce_int, location, null_if_token, parse_timestamp,
     parse_timestamp_or_epoch, title_case,
 )
-from feedsmith.operators import cleaning, dedup, packed, quality, summaries
-from feedsmith.plans import loads
+from feedsmith.operators import cleaning, dedup, graph, imputation, packed, quality, summaries
+from feedsmith.operators.keys import dense_ids
+from feedsmith.plans import incremental, loads, reports
 from feedsmith.schemas import FEED_COLUMNS, REPORTING_COLUMNS, USER_ID_MAX
 from feedsmith.sources.feed import nullify_feed, read_feed, typed_feed
 from feedsmith.sources.lines import parse_lines
+from feedsmith.sources.tables import replace_table, table_scan
 
 
 def _spark(spark: SparkSession) -> SparkSession:
@@ -310,3 +312,98 @@ def tolerant_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 def tolerant_users_by_content_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct viewers per content type of the tolerant fact table."""
     return summaries.users_by_content_type(tolerant_load(spark, data_dir))
+
+
+# ------------------------------------------------------------ delivery reports
+
+def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, views that started before the day before the file's date."""
+    return reports.late_rows_report(_feed(spark, data_dir))
+
+
+def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files whose rows repeat an earlier file exactly."""
+    return reports.resent_files(_feed(spark, data_dir))
+
+
+def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside feed rows failing the basic checks, with the first reason.
+
+    Quarantined rows go to their own table; the passing rows go on to the
+    reporting load.  Returns the quarantine table."""
+    spark = _spark(spark)
+    passed, quarantined = reports.split_quarantine(_feed(spark, data_dir))
+    target = session.table_path(spark, "quarantine")
+    replace_table(quarantined, f"{target}/rows")
+    loads.reporting_load(spark, passed, f"{target}/passed", summaries=False)
+    return table_scan(spark, f"{target}/rows")
+
+
+# ------------------------------------------------------- stored fact tables
+
+def _stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "view_fact")
+
+
+def table_scan_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table, unordered, with naive times."""
+    return table_scan(_spark(spark), session.data_path(data_dir, "view_fact"))
+
+
+def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a target table with the stored fact rows, conformed to the
+    reporting types, and read it back."""
+    spark = _spark(spark)
+    target = session.table_path(spark, "table_overwrite")
+    return loads.overwrite_fact(spark, _stored_fact(spark, data_dir), target)
+
+
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense numbering 1..N of the stored fact rows by all their columns."""
+    fact = _stored_fact(spark, data_dir)
+    return dense_ids(fact, REPORTING_COLUMNS, id_col="new_id").select("id", "new_id")
+
+
+def fact_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the cleaned feed into a copy of the stored fact table."""
+    spark = _spark(spark)
+    fact_path = f"{session.fresh_folder(spark, 'upsert')}/fact"
+    replace_table(_stored_fact(spark, data_dir), fact_path)
+    return incremental.upsert_latest(spark, incremental.latest_rows(_feed(spark, data_dir)), fact_path)
+
+
+def daily_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting fact per file date, written partitioned by date."""
+    spark = _spark(spark)
+    target = session.table_path(spark, "daily_fact")
+    return incremental.daily_partition_load(spark, _feed(spark, data_dir), target)
+
+
+def resume_unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files without a committed attempt, starting from the given
+    load log and fact table, and return this run's rows."""
+    spark = _spark(spark)
+    work = session.fresh_folder(spark, "resume")
+    replace_table(_table(spark, data_dir, "load_log"), f"{work}/load_log")
+    replace_table(_stored_fact(spark, data_dir), f"{work}/fact")
+    return incremental.resume_unloaded_files(
+        spark, _feed(spark, data_dir), f"{work}/load_log", f"{work}/fact", f"{work}/batch")
+
+
+# ------------------------------------------------------------ graph and model
+
+def shared_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers linked through shared devices: smallest user and size of each group."""
+    clean = _clean(spark, data_dir)
+    edges = clean.where((F.col("user_id") != 0) & (F.col("session_id") != "unknown"))
+    return graph.connected_users(edges)
+
+
+def content_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted content type of every feed row that lacks one, learnt from
+    the rows that have one."""
+    typed = typed_feed(_feed(spark, data_dir))
+    model = imputation.train(typed)
+    missing = typed.where(F.col("content_type").isNull()).select(
+        "source_file", "user_id", "session_id", "event_type", "device_type")
+    return imputation.predict(model, missing)

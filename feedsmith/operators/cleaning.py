@@ -53,10 +53,15 @@ def drop_invalid_timestamps(df: DataFrame, column: str = "start_watching",
     return df.withColumn(parsed, parse_timestamp(null_if_token(column))).where(F.col(parsed).isNotNull())
 
 
+_TYPED_FEED = {"user_id", "start_watching", "session_id", "province", "city", "event_type",
+               "play_time_ms", "content_type", "device_type"}
+
+
 def reporting_clean_exact(typed: DataFrame) -> DataFrame:
     """Reporting rules over the typed feed, ids and play times kept as exact
-    (rounded) decimals and ``source_file`` kept, so conformance to the
-    target's integer columns can be checked before any cast."""
+    (rounded) decimals and other columns (``source_file``, ...) carried
+    along, so conformance to the target's integer columns can be checked
+    before any cast."""
     unknown = F.lit("unknown")
     province = title_case(F.coalesce("province", unknown))
     city = title_case(F.coalesce("city", unknown))
@@ -70,7 +75,7 @@ def reporting_clean_exact(typed: DataFrame) -> DataFrame:
         province.alias("province"),
         city.alias("city"),
         non_negative_rounded("play_time_ms").alias("play_time_ms"),
-        *[c for c in ("source_file", "loaded_at") if c in typed.columns],
+        *[c for c in typed.columns if c not in _TYPED_FEED],
     ).withColumn("location", location("province", "city"))
 
 

@@ -154,3 +154,26 @@ def tolerant_load(spark: SparkSession, rows: DataFrame, target: str) -> LoadResu
     fact = _write_fact(spark, tolerant_fact(rows), target)
     metrics = {"loaded_rows": fact.count()}
     return LoadResult(fact, metrics, write_summaries(spark, fact, target))
+
+
+def conform_fact(df: DataFrame) -> DataFrame:
+    """Reporting column names and types with a long id; ints cast with ANSI
+    checks (overflow fails)."""
+    return df.select(F.col("id").cast("long").alias("id"),
+                     *[F.col(c).cast("int").alias(c) if c in ("user_id", "play_time_ms")
+                       else F.col(c).cast("timestamp_ntz").alias(c) if c == "event_time"
+                       else F.col(c).cast("string").alias(c) for c in REPORTING_COLUMNS])
+
+
+def overwrite_fact(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
+    """Replace the table at ``target`` with ``df`` conformed to the reporting
+    types, after checking that no text exceeds 255 characters; a failed check
+    leaves the old content in place.  Returns the table read back."""
+    too_long = F.lit(False)
+    for c in TEXT_TARGET_COLUMNS:
+        too_long = too_long | F.coalesce(F.length(c) > TEXT_LIMIT, F.lit(False))
+    bad = df.where(too_long).limit(1).count()
+    if bad:
+        raise ConformanceError("text longer than 255 characters")
+    replace_table(conform_fact(df), target)
+    return table_scan(spark, target)

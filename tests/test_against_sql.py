@@ -38,6 +38,15 @@ CASES = {
     "quality_checks_report": (jobs.quality_checks_report, sql.QUALITY_CHECKS_REPORT_SQL),
     "file_quality_report": (jobs.file_quality_report, sql.FILE_QUALITY_REPORT_SQL),
     "target_conformance_check": (jobs.target_conformance_check, sql.TARGET_CONFORMANCE_CHECK_SQL),
+    "late_rows_report": (jobs.late_rows_report, sql.LATE_ROWS_REPORT_SQL),
+    "resent_file_detection": (jobs.resent_file_detection, sql.RESENT_FILE_DETECTION_SQL),
+    "bad_row_quarantine": (jobs.bad_row_quarantine, sql.BAD_ROW_QUARANTINE_SQL),
+    "table_scan": (jobs.table_scan_fact, sql.TABLE_SCAN_SQL),
+    "table_overwrite": (jobs.table_overwrite, sql.TABLE_SCAN_SQL),
+    "surrogate_key": (jobs.surrogate_key, sql.SURROGATE_KEY_SQL),
+    "fact_upsert_latest": (jobs.fact_upsert_latest, sql.FACT_UPSERT_LATEST_SQL),
+    "daily_partition_load": (jobs.daily_partition_load, sql.DAILY_PARTITION_LOAD_SQL),
+    "resume_unloaded_files": (jobs.resume_unloaded_files, sql.RESUME_UNLOADED_FILES_SQL),
 }
 
 
