@@ -264,3 +264,9 @@ RESUME_UNLOADED_FILES_SQL = f"""WITH pending AS (SELECT DISTINCT source_file FRO
 typed AS ({_TYPED.replace("FROM view_feed", "FROM view_feed WHERE source_file IN (SELECT source_file FROM pending)")}),
 clean AS ({_CLEAN}), {_RANKED}
 SELECT {_COLS} FROM ranked WHERE row_num = 1"""
+
+DAILY_VIEWERS_SQL = f"""WITH typed AS ({_TYPED}),
+clean AS ({_CLEAN.replace("FROM typed", ", loaded_at FROM typed")})
+SELECT CAST(event_time AS DATE) AS view_date, count(DISTINCT user_id) AS viewers, count(*) AS views
+FROM clean WHERE event_time IS NOT NULL AND event_time >= loaded_at - INTERVAL 48 HOUR
+GROUP BY CAST(event_time AS DATE)"""
