@@ -23,7 +23,7 @@ from feedsmith.plans import incremental, loads, reports
 from feedsmith.schemas import FEED_COLUMNS, REPORTING_COLUMNS, USER_ID_MAX
 from feedsmith.sources.feed import nullify_feed, read_feed, typed_feed
 from feedsmith.sources.lines import parse_lines
-from feedsmith.sources.tables import replace_table, table_scan
+from feedsmith.sources.tables import replace_table, spread, table_scan
 
 
 def _spark(spark: SparkSession) -> SparkSession:
@@ -35,11 +35,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _spark(spark).read.parquet(session.data_path(data_dir, "feed_lines"))
+    return spread(_spark(spark).read.parquet(session.data_path(data_dir, "feed_lines")))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _spark(spark).read.parquet(session.data_path(data_dir, name))
+    return spread(_spark(spark).read.parquet(session.data_path(data_dir, name)))
 
 
 def _escaped_rows(spark: SparkSession, data_dir: str, keep_positions: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.functions import null_if_token, to_decimal
 from feedsmith.schemas import FEED_COLUMNS, LOADED_NAMES
+from feedsmith.sources.tables import spread
 
 TYPED_COLUMNS = [
     "user_id", "start_watching", "session_id", "province", "city", "event_type",
@@ -23,7 +24,7 @@ TYPED_COLUMNS = [
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a feed extract (Parquet) with its nine text columns plus
     ``source_file`` and ``loaded_at``."""
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
 
 
 def nullify_feed(df: DataFrame) -> DataFrame:

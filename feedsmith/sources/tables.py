@@ -42,3 +42,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large input already arrives in many splits and passes unchanged; a
+    small file stored as a single row group arrives as one split, and the
+    row-by-row cleaning that follows would then run on one core, so it is
+    spread round-robin first (Spark sorts before a round-robin split, so a
+    retried task sees the same rows)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
