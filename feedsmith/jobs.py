@@ -255,6 +255,12 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(_lines(spark, data_dir), "plain")[0]
 
 
+def csv_scan_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that give more than nine fields under plain CSV rules, set aside
+    with their file, line number, text and field count."""
+    return parse_lines(_lines(spark, data_dir), "plain")[1]
+
+
 def csv_scan_escaped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines parsed with doubled-quote and backslash escapes."""
     return _escaped_rows(spark, data_dir)

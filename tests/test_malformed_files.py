@@ -45,6 +45,13 @@ def test_csv_scan_plain(spark, sf, lines):
     assert_same_rows(rows_of_spark(jobs.csv_scan(spark, sf)), _counter(_as_tuples(rows, ROW_COLS)))
 
 
+def test_csv_scan_rejects(spark, sf, lines):
+    _, rejected, _ = pm.parse_files(lines, escaped=False)
+    text = {(f, no): line for f, no, line in lines}
+    expected = [(f, no, text[(f, no)], len(pm.split_line(text[(f, no)], False))) for f, no in rejected]
+    assert_same_rows(rows_of_spark(jobs.csv_scan_rejects(spark, sf)), _counter(expected))
+
+
 def test_csv_scan_escaped(spark, sf, escaped):
     rows, rejected, _ = escaped
     assert not rejected
