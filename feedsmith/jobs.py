@@ -237,10 +237,10 @@ def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_checks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic-profile quality report as one row, with the basic load's row count."""
     spark = _spark(spark)
-    feed = _feed(spark, data_dir)
-    result = loads.basic_load(spark, feed, session.table_path(spark, "basic"))
-    counts = quality.quality_counts(typed_feed(feed))
-    return counts.withColumn("loaded_rows", F.lit(result.metrics["loaded_rows"]).cast("long"))
+    result = loads.basic_load(spark, _feed(spark, data_dir), session.table_path(spark, "basic"))
+    names = ["rows", "repeated_rows", "null_cells", "invalid_times", "out_of_range_ids", "loaded_rows"]
+    return spark.createDataFrame([tuple(int(result.metrics[n]) for n in names)],
+                                 ", ".join(f"{n} bigint" for n in names))
 
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,13 +335,12 @@ def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside feed rows failing the basic checks, with the first reason.
 
-    Quarantined rows go to their own table; the passing rows go on to the
-    reporting load.  Returns the quarantine table."""
+    Quarantined rows go to their own table and the passing rows to the
+    table the load reads, so loading and fixing proceed separately.  Returns
+    the quarantine table."""
     spark = _spark(spark)
-    passed, quarantined = reports.split_quarantine(_feed(spark, data_dir))
     target = session.table_path(spark, "quarantine")
-    replace_table(quarantined, f"{target}/rows")
-    loads.reporting_load(spark, passed, f"{target}/passed", summaries=False)
+    reports.write_quarantine(_feed(spark, data_dir), f"{target}/rows", f"{target}/passed")
     return table_scan(spark, f"{target}/rows")
 
 

@@ -79,9 +79,13 @@ def reporting_clean_exact(typed: DataFrame) -> DataFrame:
     ).withColumn("location", location("province", "city"))
 
 
-def to_reporting_types(df: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
-    """Reporting column order and types; the int casts fail on overflow (ANSI)."""
-    cols = [F.col(c).cast("int").alias(c) if c in ("user_id", "play_time_ms") else F.col(c)
+def to_reporting_types(df: DataFrame, keep: list[str] | tuple = (), safe: bool = False) -> DataFrame:
+    """Reporting column order and types.  The int casts fail on overflow
+    (ANSI); with ``safe`` an overflow gives null instead, for callers that
+    reject such rows through their own check."""
+    def to_int(c):
+        return F.col(c).try_cast("int") if safe else F.col(c).cast("int")
+    cols = [to_int(c).alias(c) if c in ("user_id", "play_time_ms") else F.col(c)
             for c in REPORTING_COLUMNS]
     return df.select(*cols, *keep)
 

@@ -15,9 +15,10 @@ reports.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.operators.cleaning import (
@@ -26,6 +27,7 @@ from feedsmith.operators.cleaning import (
 )
 from feedsmith.operators.dedup import distinct_rows, keep_earliest, keep_latest
 from feedsmith.operators.keys import dense_ids
+from feedsmith.functions import null_if_token, parse_timestamp
 from feedsmith.operators.quality import feed_quality_counts
 from feedsmith.operators.summaries import users_by_content_type, users_by_province
 from feedsmith.schemas import (
@@ -67,14 +69,47 @@ def check_reporting_rows(exact: DataFrame, columns: list[str] = REPORTING_COLUMN
         F.count_if(F.col("event_time").isNull()).alias("invalid_times"),
         F.count_if(_problem_flag(exact, columns)).alias("problems"),
     ).first()
-    if stats["problems"]:
-        sample = [r.asDict() for r in conformance_problems(exact).limit(10).collect()]
-        raise ConformanceError(f"{stats['problems']} rows violate the target definition, e.g. {sample}")
+    _raise_on_problems(exact, stats["problems"])
     return {"rows": stats["rows"], "invalid_times": stats["invalid_times"]}
 
 
+def _raise_on_problems(exact: DataFrame, problems: int) -> None:
+    if problems:
+        sample = [r.asDict() for r in conformance_problems(exact).limit(10).collect()]
+        raise ConformanceError(f"{problems} rows violate the target definition, e.g. {sample}")
+
+
+def watch_conformance(exact: DataFrame, columns: list[str] = REPORTING_COLUMNS) -> tuple[DataFrame, Observation]:
+    """Attach a count of rows the target would reject to ``exact``.
+
+    The count is collected while the rows are cleaned for the load itself,
+    so no separate pass over the feed is needed; it is read with
+    :func:`raise_if_rejected` before anything is written.  (A task run twice
+    after a lost executor may add its rows twice, which can only make a
+    non-zero count larger, never hide a rejected value.)"""
+    obs = Observation(f"conformance-{uuid.uuid4().hex}")
+    watched = exact.observe(obs, F.count_if(_problem_flag(exact, columns)).alias("problems"))
+    return watched, obs
+
+
+def raise_if_rejected(exact: DataFrame, obs: Observation) -> None:
+    """Raise :class:`ConformanceError` when the watched rows held rejected values."""
+    _raise_on_problems(exact, obs.get["problems"])
+
+
+def feed_time_counts(feed: DataFrame) -> dict:
+    """Rows of a raw feed and rows whose start time is missing or unparsable
+    (reads only the start-time column)."""
+    stats = feed.agg(F.count(F.lit(1)).alias("rows"),
+                     F.count_if(parse_timestamp(null_if_token("start_watching")).isNull())
+                     .alias("invalid_times")).first()
+    return stats.asDict()
+
+
 def reporting_fact(clean: DataFrame, columns: list[str] = REPORTING_COLUMNS) -> DataFrame:
-    """Latest row per user, device and title, numbered 1..N by all columns."""
+    """Latest row per user, device and title, numbered 1..N by all columns.
+    The numbering materialises the rows in the checkpoint folder, so the
+    returned frame is computed once."""
     kept = keep_latest(clean.select(*columns))
     return dense_ids(kept, columns).withColumn("id", F.col("id").cast("int"))
 
@@ -100,8 +135,11 @@ def reporting_load(spark: SparkSession, feed: DataFrame, target: str,
     ``target/fact`` and, from it, ``target/users_by_province`` and
     ``target/users_by_content_type``."""
     exact = reporting_clean_exact(typed_feed(feed))
-    metrics = check_reporting_rows(exact)
-    fact = _write_fact(spark, reporting_fact(to_reporting_types(exact)), target)
+    watched, obs = watch_conformance(exact)
+    numbered = reporting_fact(to_reporting_types(watched, safe=True))
+    raise_if_rejected(exact, obs)
+    fact = _write_fact(spark, numbered, target)
+    metrics = feed_time_counts(feed)
     metrics["loaded_rows"] = fact.count()
     sums = write_summaries(spark, fact, target) if summaries else {}
     return LoadResult(fact, metrics, sums)
@@ -111,9 +149,11 @@ def enriched_load(spark: SparkSession, feed: DataFrame, target: str) -> LoadResu
     """Enriched profile: reporting cleaning with location but without province
     and city columns; keep-latest, ties and ids over these columns."""
     exact = reporting_clean_exact(typed_feed(feed))
-    metrics = check_reporting_rows(exact, ENRICHED_COLUMNS)
-    clean = to_reporting_types(exact)
-    fact = _write_fact(spark, reporting_fact(clean, ENRICHED_COLUMNS), target)
+    watched, obs = watch_conformance(exact, ENRICHED_COLUMNS)
+    numbered = reporting_fact(to_reporting_types(watched, safe=True), ENRICHED_COLUMNS)
+    raise_if_rejected(exact, obs)
+    fact = _write_fact(spark, numbered, target)
+    metrics = feed_time_counts(feed)
     metrics["loaded_rows"] = fact.count()
     return LoadResult(fact, metrics)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.functions import null_if_token, parse_timestamp, to_decimal
 from feedsmith.schemas import FEED_COLUMNS, USER_ID_MAX
+from feedsmith.sources.tables import replace_table
 
 FILE_DATE_PATTERN = r"views/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
@@ -101,3 +102,12 @@ def split_quarantine(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     passed = flagged.where(F.col("reason").isNull()).drop("reason")
     quarantined = flagged.where(F.col("reason").isNotNull())
     return passed, quarantined
+
+
+def write_quarantine(feed: DataFrame, quarantine_path: str, passed_path: str) -> None:
+    """Write quarantined rows (with ``reason``) and passing rows to their own
+    tables in one pass over the feed: rows are flagged, the flagged rows are
+    checkpointed, and both tables are written from the checkpoint."""
+    flagged = feed.withColumn("reason", quarantine_reason()).checkpoint(eager=True)
+    replace_table(flagged.where(F.col("reason").isNotNull()), quarantine_path)
+    replace_table(flagged.where(F.col("reason").isNull()).drop("reason"), passed_path)
