@@ -27,12 +27,16 @@ def dense_ids(df: DataFrame, order: list[str | Column], id_col: str = "id",
     """Add ``id_col`` numbering rows ``start``, ``start + 1``, ... ascending by
     ``order`` (nulls last).  ``tiebreak`` columns refine the order where rows
     may be equal in ``order`` (equal rows then take consecutive ids in that
-    order) and let the range partitioner split a heavily repeated value."""
+    order) and let the range partitioner split a heavily repeated value.
+    ``partitions`` fixes the number of range partitions (by default the
+    session's shuffle partitions, coalesced by adaptive execution)."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_order(list(order) + list(tiebreak or []))
-    ranged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions from the data; the checkpoint then fixes them.
+    ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
+    ranged = (ranged.sortWithinPartitions(*sort)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.functions import null_if_token, parse_timestamp, to_decimal
 from feedsmith.schemas import FEED_COLUMNS, USER_ID_MAX
+from feedsmith.operators.joins import join_lookup
 from feedsmith.sources.tables import replace_table
 
 FILE_DATE_PATTERN = r"views/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
@@ -48,11 +49,12 @@ def resent_files(feed: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFram
     distinct-row count and two sums of 64-bit row hashes - computed from its
     distinct rows with their multiplicities; files sharing a fingerprint are
     candidates, ordered by ``loaded_at`` then name, the first being the
-    original.  Each candidate is then verified row for row against its
-    original, so a hash collision cannot produce a false match.
+    original.  The candidates (a few rows per resent file) are checkpointed,
+    and only the rows of candidate and original files are read again to
+    verify each candidate row for row, so a hash collision cannot produce a
+    false match.
     """
-    per_row = feed.groupBy("source_file", *columns).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("loaded_at").alias("_loaded"))
+    per_row = _distinct_rows_per_file(feed, columns)
     per_row = per_row.withColumn("_h1", _row_hash(columns, "a")).withColumn("_h2", _row_hash(columns, "b"))
     prints = per_row.groupBy("source_file").agg(
         F.sum("_n").alias("rows"),
@@ -62,16 +64,19 @@ def resent_files(feed: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFram
         F.min("_loaded").alias("_loaded"))
     group = ["rows", "_distinct", "_s1", "_s2"]
     first = F.first("source_file").over(
-        Window.partitionBy(*group)
-        .orderBy(F.col("_loaded").asc_nulls_last(), F.col("source_file").asc()))
+        Window.partitionBy(*group).orderBy(F.col("_loaded").asc_nulls_last(), F.col("source_file").asc()))
     candidates = (prints.withColumn("same_as", first)
                   .where(F.col("source_file") != F.col("same_as"))
-                  .select("source_file", "same_as", "rows", "_distinct"))
-
-    mine = per_row.select("source_file", *columns, "_n").join(
-        candidates.select("source_file", "same_as"), "source_file")
-    theirs = per_row.select(F.col("source_file").alias("_orig"), *[F.col(c).alias(f"_o_{c}") for c in columns],
-                            F.col("_n").alias("_o_n"))
+                  .select("source_file", "same_as", "rows", "_distinct")
+                  .checkpoint(eager=True))
+
+    involved = (candidates.select("source_file")
+                .unionByName(candidates.select(F.col("same_as").alias("source_file"))).distinct())
+    subset = _distinct_rows_per_file(join_lookup(feed, involved, "source_file", "left_semi"), columns)
+    mine = join_lookup(subset.select("source_file", *columns, "_n"),
+                       candidates.select("source_file", "same_as"), "source_file")
+    theirs = subset.select(F.col("source_file").alias("_orig"), *[F.col(c).alias(f"_o_{c}") for c in columns],
+                           F.col("_n").alias("_o_n"))
     cond = [mine["same_as"] == theirs["_orig"], mine["_n"] == theirs["_o_n"]]
     cond += [mine[c].eqNullSafe(theirs[f"_o_{c}"]) for c in columns]
     matched = mine.join(theirs, cond, "left_semi").groupBy("source_file").agg(
@@ -81,6 +86,11 @@ def resent_files(feed: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFram
             .select("source_file", "same_as", F.col("rows").cast("long").alias("rows")))
 
 
+def _distinct_rows_per_file(feed: DataFrame, columns: list[str]) -> DataFrame:
+    return feed.groupBy("source_file", *columns).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("loaded_at").alias("_loaded"))
+
+
 QUARANTINE_REASONS = ["missing_id", "id_out_of_range", "bad_time", "negative_play_time"]
 
 
@@ -106,8 +116,8 @@ def split_quarantine(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_quarantine(feed: DataFrame, quarantine_path: str, passed_path: str) -> None:
     """Write quarantined rows (with ``reason``) and passing rows to their own
-    tables in one pass over the feed: rows are flagged, the flagged rows are
-    checkpointed, and both tables are written from the checkpoint."""
-    flagged = feed.withColumn("reason", quarantine_reason()).checkpoint(eager=True)
+    tables.  Each write scans the feed and evaluates the cheap checks again,
+    which costs less than materialising a flagged copy of the whole feed."""
+    flagged = feed.withColumn("reason", quarantine_reason())
     replace_table(flagged.where(F.col("reason").isNotNull()), quarantine_path)
     replace_table(flagged.where(F.col("reason").isNull()).drop("reason"), passed_path)
