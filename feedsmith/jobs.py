@@ -251,8 +251,12 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- malformed files
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines parsed by plain CSV rules, bound by each file's header."""
-    return parse_lines(_lines(spark, data_dir), "plain")[0]
+    """Raw lines parsed by plain CSV rules, bound by each file's header.
+    Lines giving more than nine fields are written to the
+    ``csv_scan_rejects`` table instead."""
+    rows, rejected = parse_lines(_lines(spark, data_dir), "plain")
+    replace_table(rejected, session.table_path(_spark(spark), "csv_scan_rejects"))
+    return rows
 
 
 def csv_scan_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

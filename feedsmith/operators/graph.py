@@ -3,11 +3,13 @@
 Viewers and devices form a bipartite graph with an edge for every (user,
 device) pair seen together.  Components are found by min-label propagation:
 every device takes the smallest label among its viewers, then every viewer
-the smallest label among its devices, until no label changes.  Each round is
-two aggregations over the distinct edges (map-side partial minima, so a
-device shared by very many viewers is reduced before the shuffle) and one
-count of changed labels.  Labels and edges are checkpointed every round, so
-lineage stays short and a lost executor only repeats the current round.
+the smallest label among its devices, and then every viewer jumps to its
+label's own label (labels are viewer ids, so a long chain is shortened by
+half each round), until no label changes.  Each round is two aggregations
+over the distinct edges (map-side partial minima, so a device shared by very
+many viewers is reduced before the shuffle), one lookup join of labels and
+one count of changed labels.  Labels and edges are checkpointed every round,
+so lineage stays short and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -25,9 +27,13 @@ def connected_users(edges: DataFrame, user: str = "user_id", item: str = "sessio
     for _ in range(max_rounds):
         device_label = e.join(labels, "u").groupBy("d").agg(F.min("label").alias("dl"))
         proposed = e.join(device_label, "d").groupBy("u").agg(F.min("dl").alias("nl"))
-        updated = (labels.join(proposed, "u", "left")
-                   .select("u", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                           (F.coalesce("nl", "label") < F.col("label")).alias("_changed"))
+        stepped = (labels.join(proposed, "u", "left")
+                   .select("u", F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("nl", "label")).alias("label")))
+        jumps = stepped.select(F.col("u").alias("label"), F.col("label").alias("_jump"))
+        updated = (stepped.join(jumps, "label", "left")
+                   .select("u", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
+                   .withColumn("_changed", F.col("label") < F.col("_old")).drop("_old")
                    .checkpoint(eager=True))
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")

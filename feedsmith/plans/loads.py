@@ -28,7 +28,8 @@ from feedsmith.operators.cleaning import (
 from feedsmith.operators.dedup import distinct_rows, keep_earliest, keep_latest
 from feedsmith.operators.keys import dense_ids
 from feedsmith.functions import null_if_token, parse_timestamp
-from feedsmith.operators.quality import feed_quality_counts
+from feedsmith.operators.packed import SPLIT_NAMES, split_tokens
+from feedsmith.operators.quality import feed_quality_counts, lines_profile
 from feedsmith.operators.summaries import users_by_content_type, users_by_province
 from feedsmith.schemas import (
     BASIC_COLUMNS, ENRICHED_COLUMNS, FEED_COLUMNS, INT_MAX, INT_MIN,
@@ -190,9 +191,14 @@ def tolerant_fact(rows: DataFrame) -> DataFrame:
 
 def tolerant_load(spark: SparkSession, rows: DataFrame, target: str) -> LoadResult:
     """Tolerant profile over parsed malformed-file rows; writes the fact table
-    and both summaries (missing places and types as one null group)."""
+    and both summaries (missing places and types as one null group).  Reports
+    nulls per column, rows holding a null, ids holding a quote and rows whose
+    id field splits into nine or more tokens, then the loaded row count."""
+    profile = lines_profile(split_tokens(rows), FEED_COLUMNS, F.col("n_tokens") >= len(SPLIT_NAMES),
+                            per_column=True)
+    metrics = profile.first().asDict()
     fact = _write_fact(spark, tolerant_fact(rows), target)
-    metrics = {"loaded_rows": fact.count()}
+    metrics["loaded_rows"] = fact.count()
     return LoadResult(fact, metrics, write_summaries(spark, fact, target))
 
 

@@ -111,3 +111,14 @@ def test_imputation_fills_every_missing_type(spark, sf):
     assert out.count() == missing
     assert out.where(F.col("predicted_content_type").isNull()).count() == 0
     assert {r[0] for r in out.select("predicted_content_type").distinct().collect()} <= {"Series", "Movie", "Clip", "Live"}
+
+
+def test_connected_users_on_a_long_chain(spark):
+    # Made-up chain of 60 viewers, neighbours sharing one device, ids shuffled.
+    import random
+    ids = list(range(100, 160))
+    random.Random(7).shuffle(ids)
+    edges = [(ids[i], f"d{i}") for i in range(60)] + [(ids[i + 1], f"d{i}") for i in range(59)]
+    df = spark.createDataFrame(edges, "user_id int, session_id string")
+    got = {r[0]: (r[1], r[2]) for r in graph.connected_users(df).collect()}
+    assert got == {u: (100, 60) for u in ids}
