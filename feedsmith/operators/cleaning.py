@@ -24,6 +24,19 @@ from feedsmith.schemas import (
 )
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by exact name; unmapped columns stay and names absent
+    from ``df`` are ignored.  (Spark's own renaming matches names without
+    regard to case, so columns are renamed by position instead.)"""
+    return df.toDF(*[mapping.get(c, c) for c in df.columns])
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Floating-point NaN becomes null, as a database expects."""
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
+    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in floats}) if floats else df
+
+
 def fill_constant(df: DataFrame, value: str = "0") -> DataFrame:
     """Basic fill: in each raw feed column a missing value (null, empty or a
     null token) becomes ``value``; every other value stays as it is."""
