@@ -154,19 +154,21 @@ def reporting_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.reporting_load(spark, _feed(spark, data_dir), out).fact
 
 
-def _reporting_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.reporting_load(spark, _feed(spark, data_dir),
-                                session.table_path(_spark(spark), "reporting")).fact
+def _reporting_summaries(spark: SparkSession, data_dir: str) -> dict:
+    out = session.table_path(_spark(spark), "reporting")
+    return loads.reporting_load(spark, _feed(spark, data_dir), out).summaries
 
 
 def reporting_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct viewers per province of the written reporting fact table."""
-    return summaries.users_by_province(_reporting_fact(spark, data_dir))
+    """Main job, returning the distinct-viewers-per-province table it wrote
+    from the fact table."""
+    return _reporting_summaries(spark, data_dir)["users_by_province"]
 
 
 def reporting_users_by_content_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct viewers per content type of the written reporting fact table."""
-    return summaries.users_by_content_type(_reporting_fact(spark, data_dir))
+    """Main job, returning the distinct-viewers-per-content-type table it
+    wrote from the fact table."""
+    return _reporting_summaries(spark, data_dir)["users_by_content_type"]
 
 
 def enriched_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,14 +316,19 @@ def tolerant_load_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.tolerant_load(spark, rows, out).fact
 
 
+def _tolerant_summaries(spark: SparkSession, data_dir: str) -> dict:
+    out = session.table_path(_spark(spark), "tolerant")
+    return loads.tolerant_load(spark, _escaped_rows(spark, data_dir), out).summaries
+
+
 def tolerant_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct viewers per province of the tolerant fact table."""
-    return summaries.users_by_province(tolerant_load(spark, data_dir))
+    """Tolerant profile, returning its distinct-viewers-per-province table."""
+    return _tolerant_summaries(spark, data_dir)["users_by_province"]
 
 
 def tolerant_users_by_content_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct viewers per content type of the tolerant fact table."""
-    return summaries.users_by_content_type(tolerant_load(spark, data_dir))
+    """Tolerant profile, returning its distinct-viewers-per-content-type table."""
+    return _tolerant_summaries(spark, data_dir)["users_by_content_type"]
 
 
 # ------------------------------------------------------------ delivery reports

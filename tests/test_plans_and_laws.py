@@ -21,10 +21,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_keep_latest_trims_before_shuffle(spark, sf):
-    plan = _plan(jobs.keep_latest(spark, sf))
-    assert "WindowGroupLimit" in plan
-    assert plan.index("WindowGroupLimit") != plan.rindex("WindowGroupLimit"), "partial and final limits"
+def test_keep_latest_and_earliest_trim_before_shuffle(spark, sf):
+    for job in (jobs.keep_latest, jobs.keep_earliest):
+        plan = _plan(job(spark, sf))
+        assert "WindowGroupLimit" in plan
+        assert plan.index("WindowGroupLimit") != plan.rindex("WindowGroupLimit"), "partial and final limits"
 
 
 def test_no_python_in_batch_jobs(spark, sf):
