@@ -78,3 +78,20 @@ def test_merging_the_same_feed_twice_changes_nothing(spark, sf):
     from feedsmith.plans.incremental import latest_rows, merge_latest
     again = merge_latest(once, latest_rows(read_feed(spark, os.path.join(sf, "view_feed.parquet"))))
     assert rows_of_spark(again) == rows_of_spark(once)
+
+
+def test_keep_latest_with_one_key_holding_a_third_of_rows(spark):
+    # Made-up rows: one (user, device, title) key with 3,000 views, 6,000 other keys.
+    import datetime as dt
+    base = dt.datetime(2025, 1, 1)
+    rows = [(7, "hot", "T", base + dt.timedelta(minutes=i), "Movie", "Web", "P", "C", "P, C", i)
+            for i in range(3000)]
+    rows += [(i, f"d{i}", "T", base, "Clip", "iOS", "P", "C", "P, C", i) for i in range(6000)]
+    rows.append((7, "hot", "T", None, "Series", "Web", "P", "C", "P, C", 1))
+    schema = ("user_id int, session_id string, event_type string, event_time timestamp_ntz, content_type string, "
+              "device_type string, province string, city string, location string, play_time_ms int")
+    df = spark.createDataFrame(rows, schema).repartition(9)
+    out = {(r[0], r[1]): r for r in keep_latest(df).collect()}
+    assert len(out) == 6001
+    hot = out[(7, "hot")]
+    assert hot["event_time"] is None and hot["content_type"] == "Series"
