@@ -165,3 +165,12 @@ def test_lines_with_too_many_fields_are_set_aside(spark):
     assert [r["line_no"] for r in rejected.collect()] == [2]
     short = rows.first()
     assert short["start_watching"] == "2" and short["device_type"] is None
+
+
+def test_reporting_and_tolerant_profiles_on_empty_input(spark, target):
+    result = loads.reporting_load(spark, _feed(spark, [HEADER]), target)
+    assert result.fact.count() == 0
+    assert result.metrics["loaded_rows"] == 0
+    assert result.summaries["users_by_province"].count() == 0
+    rows = parse_lines(_lines(spark, [HEADER]), "escaped")[0]
+    assert loads.tolerant_load(spark, rows, target + "-tolerant").fact.count() == 0
