@@ -44,15 +44,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+# Inputs up to this size are worth a round-robin shuffle when they arrive in
+# fewer splits than there are cores.
+SPREAD_MAX_BYTES = 8 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
+    """Give a small scan at least one partition per core.
 
     A large input already arrives in many splits and passes unchanged; a
     small file stored as a single row group arrives as one split, and the
     row-by-row cleaning that follows would then run on one core, so it is
     spread round-robin first (Spark sorts before a round-robin split, so a
-    retried task sees the same rows)."""
+    retried task sees the same rows).  Inputs over :data:`SPREAD_MAX_BYTES`
+    are never reshuffled here."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return df.repartition(cores) if size <= SPREAD_MAX_BYTES else df
