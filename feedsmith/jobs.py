@@ -83,8 +83,7 @@ def parse_timestamp_or_epoch_values(spark: SparkSession, data_dir: str) -> DataF
 def coerce_int_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct id or play time text of malformed files and its coerced integer."""
     rows = _escaped_rows(spark, data_dir)
-    values = (rows.select(F.col("iduser").alias("value"))
-              .unionByName(rows.select(F.col("playing_time_ms").alias("value"))).distinct())
+    values = rows.select(F.explode(F.array("iduser", "playing_time_ms")).alias("value")).distinct()
     return values.withColumn("number", coerce_int("value"))
 
 
@@ -102,8 +101,7 @@ def clamp_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_case_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct province or city text and its title-cased form."""
     feed = _feed(spark, data_dir)
-    values = (feed.select(F.col("province").alias("value"))
-              .unionByName(feed.select(F.col("city").alias("value")))
+    values = (feed.select(F.explode(F.array("province", "city")).alias("value"))
               .where(F.col("value").isNotNull()).distinct())
     return values.withColumn("titled", title_case("value"))
 
