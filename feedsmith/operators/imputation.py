@@ -58,4 +58,4 @@ def predict(model: dict[str, DataFrame], rows: DataFrame, title: str = "event_ty
             .withColumn("predicted_content_type", F.coalesce(t, d, overall))
             .withColumn("basis", F.when(t.isNotNull(), F.lit("title"))
                         .when(d.isNotNull(), F.lit("device_type")).otherwise(F.lit("overall")))
-            .drop(f"{title}_label", f"{title}_support", f"{device}_label", f"{device}_support"))
+            .select(*rows.columns, "predicted_content_type", "basis"))
