@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from feedsmith import session
 from feedsmith.functions import (
-    clamp, coerce_int, location, null_if_token, parse_timestamp,
-    parse_timestamp_or_epoch, title_case,
+    clamp, coerce_int, location, parse_timestamp, parse_timestamp_or_epoch, title_case,
 )
 from feedsmith.operators import cleaning, dedup, graph, imputation, packed, quality, summaries
 from feedsmith.operators.keys import dense_ids
