@@ -35,14 +35,15 @@ def _majority(df: DataFrame, key: str, label: str) -> DataFrame:
 def train(rows: DataFrame, title: str = "event_type", device: str = "device_type",
           label: str = "content_type") -> dict[str, DataFrame]:
     """Learn title, device-type and overall majority content types from rows
-    whose ``label`` is known (not null)."""
+    whose ``label`` is known (not null).  The learnt tables are checkpointed,
+    so predicting reads them instead of aggregating the rows again."""
     known = rows.where(F.col(label).isNotNull()).select(
         title, device, canonical_type(label).alias("label"))
     overall = known.groupBy("label").agg(F.count(F.lit(1)).alias("_n")).orderBy(
         F.col("_n").desc(), F.col("label").asc()).limit(1).select(F.col("label").alias("overall_label"))
-    return {"title": _majority(known, title, "label"),
-            "device": _majority(known, device, "label"),
-            "overall": overall}
+    return {"title": _majority(known, title, "label").checkpoint(eager=True),
+            "device": _majority(known, device, "label").checkpoint(eager=True),
+            "overall": overall.checkpoint(eager=True)}
 
 
 def predict(model: dict[str, DataFrame], rows: DataFrame, title: str = "event_type",
