@@ -270,3 +270,115 @@ clean AS ({_CLEAN.replace("FROM typed", ", loaded_at FROM typed")})
 SELECT CAST(event_time AS DATE) AS view_date, count(DISTINCT user_id) AS viewers, count(*) AS views
 FROM clean WHERE event_time IS NOT NULL AND event_time >= loaded_at - INTERVAL 48 HOUR
 GROUP BY CAST(event_time AS DATE)"""
+
+# ---------------------------------------------------------------- raw lines
+
+_PLAIN_FIELD_RE = r',("(?:[^"]|"")*"|[^,]*)'
+_ESCAPED_FIELD_RE = r',("(?:[^"\\]|\\.|"")*"|(?:[^,\\]|\\.)*)'
+_QUOTED = "(length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"'))"
+
+
+def _fields(line: str, dialect: str) -> str:
+    pattern = _ESCAPED_FIELD_RE if dialect == "escaped" else _PLAIN_FIELD_RE
+    inner = "substr(f, 2, length(f) - 2)"
+    if dialect == "escaped":
+        value = (f"CASE WHEN {_QUOTED} THEN regexp_replace({inner}, '[\\\\\"](.)', '\\1', 'g') "
+                 f"ELSE regexp_replace(f, '\\\\(.)', '\\1', 'g') END")
+    else:
+        value = f"CASE WHEN {_QUOTED} THEN replace({inner}, '\"\"', '\"') ELSE f END"
+    return f"list_transform(regexp_extract_all(',' || {line}, '{pattern}', 1), lambda f: {value})"
+
+
+_HEADER_NAMES = ["Iduser", "start watching", "Device Id", "Province", "City", "Content Name",
+                 "Playing Time Millisecond", "Content Type", "Device Type"]
+
+
+def _parsed_lines(dialect: str) -> str:
+    bound = ", ".join(f"{_nt(f'fields[list_position(header, {chr(39)}{h}{chr(39)})]')} AS {c}"
+                      for h, c in zip(_HEADER_NAMES, _NINE))
+    return f"""parsed AS (SELECT file_name, line_no, line, {_fields('line', dialect)} AS fields FROM feed_lines),
+headers AS (SELECT file_name, fields AS header FROM parsed WHERE line_no = 1),
+body AS (SELECT p.file_name, p.line_no, p.line, p.fields, h.header FROM parsed p JOIN headers h
+  ON p.file_name = h.file_name WHERE p.line_no > 1 AND p.line <> ''),
+rows AS (SELECT file_name, line_no, {bound}, header FROM body WHERE len(fields) <= 9)"""
+
+
+_ROW_COLS = "file_name, line_no, " + _NINE_LIST
+
+CSV_SCAN_SQL = f"WITH {_parsed_lines('plain')} SELECT {_ROW_COLS} FROM rows"
+
+CSV_SCAN_REJECTS_SQL = (f"WITH {_parsed_lines('plain')} SELECT file_name, line_no, line, "
+                        "CAST(len(fields) AS INTEGER) AS n_fields FROM body WHERE len(fields) > 9")
+
+CSV_SCAN_ESCAPED_SQL = f"WITH {_parsed_lines('escaped')} SELECT {_ROW_COLS} FROM rows"
+
+ROWS_WITH_NULLS_SQL = (f"WITH {_parsed_lines('escaped')} SELECT {_ROW_COLS} FROM rows WHERE "
+                       + " OR ".join(f"{c} IS NULL" for c in _NINE))
+
+ROWS_WITH_QUOTES_SQL = f"""WITH {_parsed_lines('escaped')} SELECT {_ROW_COLS} FROM rows
+WHERE coalesce(contains(iduser, '"'), false)"""
+
+_SPLIT_TOKENS = "list_filter(regexp_extract_all(iduser, '\"[^\"]*\"|[^\",]+'), lambda t: t <> '\"\"')"
+_SPLIT_NAMES = ["user_id_new", "start_watching_new", "session_id_new", "province_new", "city_new",
+                "event_type_new", "content_name_new", "content_type_new", "device_type_new"]
+_SPLIT = ", ".join(f"CASE WHEN n_tokens >= 9 THEN toks[{i + 1}] END AS {n}" for i, n in enumerate(_SPLIT_NAMES))
+_TOKENIZED = (f"tok AS (SELECT *, {_SPLIT_TOKENS} AS toks, "
+              f"CAST(coalesce(len({_SPLIT_TOKENS}), 0) AS INTEGER) AS n_tokens FROM rows)")
+
+SPLIT_PACKED_ROWS_SQL = f"WITH {_parsed_lines('escaped')}, {_TOKENIZED} SELECT file_name, line_no, n_tokens, {_SPLIT} FROM tok"
+
+ATTACH_SPLIT_FIELDS_SQL = f"WITH {_parsed_lines('escaped')}, {_TOKENIZED} SELECT {_ROW_COLS}, {_SPLIT} FROM tok"
+
+MALFORMED_FEED_PROFILE_SQL = f"""WITH {_parsed_lines('escaped')}, {_TOKENIZED}
+SELECT count(*) AS rows, CAST(coalesce(sum({" + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in _NINE)}), 0) AS BIGINT) AS null_cells,
+  count(*) FILTER (WHERE {" OR ".join(f"{c} IS NULL" for c in _NINE)}) AS rows_with_null,
+  count(*) FILTER (WHERE coalesce(contains(iduser, '"'), false)) AS quoted_ids,
+  count(*) FILTER (WHERE n_tokens >= 9) AS split_rows
+FROM tok"""
+
+_PACKED = "(coalesce(contains(iduser, ','), false) AND " + " AND ".join(f"{c} IS NULL" for c in _NINE[1:]) + ")"
+
+_REPAIRED = f"""repaired AS (SELECT file_name, line_no, {", ".join(
+    f"CASE WHEN {_PACKED} THEN {_nt(f'rec[list_position(header, {chr(39)}{h}{chr(39)})]')} ELSE {c} END AS {c}"
+    for h, c in zip(_HEADER_NAMES, _NINE))}
+  FROM (SELECT *, {_fields('iduser', 'plain')} AS rec FROM rows))"""
+
+REPAIR_PACKED_ROWS_SQL = f"WITH {_parsed_lines('escaped')}, {_REPAIRED} SELECT {_ROW_COLS} FROM repaired"
+
+_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+
+
+def _coerce(x: str) -> str:
+    return (f"coalesce(CASE WHEN regexp_matches({x}, '{_DECIMAL_RE}') "
+            f"THEN CAST(trunc(TRY_CAST({x} AS DECIMAL(38,9))) AS BIGINT) END, 0)")
+
+
+COERCE_INT_SQL = f"""WITH {_parsed_lines('escaped')},
+v AS (SELECT iduser AS value FROM rows UNION SELECT playing_time_ms FROM rows)
+SELECT value, {_coerce('value')} AS number FROM v"""
+
+PARSE_TIMESTAMP_OR_EPOCH_SQL = f"""WITH {_parsed_lines('escaped')},
+v AS (SELECT DISTINCT start_watching FROM rows)
+SELECT start_watching, coalesce({_ts('start_watching')}, TIMESTAMP '1970-01-01 00:00:00') AS event_time FROM v"""
+
+
+def _tolerant(source: str) -> str:
+    return f"""tol AS (SELECT CAST({_coerce('iduser')} AS INTEGER) AS user_id, device_id AS session_id,
+  content_name AS event_type, coalesce({_ts('start_watching')}, TIMESTAMP '1970-01-01 00:00:00') AS event_time,
+  content_type, device_type, {_title('province')} AS province, {_title('city')} AS city,
+  {_title('province')} || ', ' || {_title('city')} AS location,
+  CAST({_coerce('playing_time_ms')} AS INTEGER) AS play_time_ms FROM {source}),
+fact AS (SELECT CAST(row_number() OVER (ORDER BY {_ALL_ORDER}) AS INTEGER) AS id, {_COLS} FROM tol)"""
+
+
+TOLERANT_LOAD_SQL = f"WITH {_parsed_lines('escaped')}, {_tolerant('rows')} SELECT * FROM fact"
+
+TOLERANT_LOAD_REPAIRED_SQL = (f"WITH {_parsed_lines('escaped')}, {_REPAIRED}, {_tolerant('repaired')} "
+                              "SELECT * FROM fact")
+
+TOLERANT_USERS_BY_PROVINCE_SQL = (f"WITH {_parsed_lines('escaped')}, {_tolerant('rows')} "
+                                  "SELECT province, count(DISTINCT user_id) AS user_count FROM fact GROUP BY province")
+
+TOLERANT_USERS_BY_CONTENT_TYPE_SQL = (f"WITH {_parsed_lines('escaped')}, {_tolerant('rows')} "
+                                      "SELECT content_type, count(DISTINCT user_id) AS user_count "
+                                      "FROM fact GROUP BY content_type")

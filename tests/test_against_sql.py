@@ -47,6 +47,21 @@ CASES = {
     "fact_upsert_latest": (jobs.fact_upsert_latest, sql.FACT_UPSERT_LATEST_SQL),
     "daily_partition_load": (jobs.daily_partition_load, sql.DAILY_PARTITION_LOAD_SQL),
     "resume_unloaded_files": (jobs.resume_unloaded_files, sql.RESUME_UNLOADED_FILES_SQL),
+    "csv_scan": (jobs.csv_scan, sql.CSV_SCAN_SQL),
+    "csv_scan_rejects": (jobs.csv_scan_rejects, sql.CSV_SCAN_REJECTS_SQL),
+    "csv_scan_escaped": (jobs.csv_scan_escaped, sql.CSV_SCAN_ESCAPED_SQL),
+    "rows_with_nulls": (jobs.rows_with_nulls, sql.ROWS_WITH_NULLS_SQL),
+    "rows_with_quotes": (jobs.rows_with_quotes, sql.ROWS_WITH_QUOTES_SQL),
+    "split_packed_rows": (jobs.split_packed_rows, sql.SPLIT_PACKED_ROWS_SQL),
+    "attach_split_fields": (jobs.attach_split_fields, sql.ATTACH_SPLIT_FIELDS_SQL),
+    "malformed_feed_profile": (jobs.malformed_feed_profile, sql.MALFORMED_FEED_PROFILE_SQL),
+    "repair_packed_rows": (jobs.repair_packed_rows, sql.REPAIR_PACKED_ROWS_SQL),
+    "coerce_int": (jobs.coerce_int_values, sql.COERCE_INT_SQL),
+    "parse_timestamp_or_epoch": (jobs.parse_timestamp_or_epoch_values, sql.PARSE_TIMESTAMP_OR_EPOCH_SQL),
+    "tolerant_load": (jobs.tolerant_load, sql.TOLERANT_LOAD_SQL),
+    "tolerant_load_repaired": (jobs.tolerant_load_repaired, sql.TOLERANT_LOAD_REPAIRED_SQL),
+    "tolerant_users_by_province": (jobs.tolerant_users_by_province, sql.TOLERANT_USERS_BY_PROVINCE_SQL),
+    "tolerant_users_by_content_type": (jobs.tolerant_users_by_content_type, sql.TOLERANT_USERS_BY_CONTENT_TYPE_SQL),
 }
 
 
