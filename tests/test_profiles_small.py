@@ -174,3 +174,20 @@ def test_reporting_and_tolerant_profiles_on_empty_input(spark, target):
     assert result.summaries["users_by_province"].count() == 0
     rows = parse_lines(_lines(spark, [HEADER]), "escaped")[0]
     assert loads.tolerant_load(spark, rows, target + "-tolerant").fact.count() == 0
+
+
+def test_overflowing_id_fails_reporting_but_clips_in_basic(spark, target):
+    rows = [HEADER, "3000000000,5/1/2023 8:00,d1,bali,kuta,Show A,10,Movie,Web"]
+    with pytest.raises(loads.ConformanceError):
+        loads.reporting_load(spark, _feed(spark, rows), target)
+    basic = loads.basic_load(spark, _feed(spark, rows), target + "-basic")
+    assert [r["user_id"] for r in basic.fact.collect()] == [1200000000]
+
+
+def test_half_play_time_rounds_in_reporting_and_truncates_in_tolerant(spark, target):
+    rows = [HEADER, "7,5/1/2023 8:00,d1,bali,kuta,Show A,12.5,Movie,Web",
+            "8,5/1/2023 8:00,d1,bali,kuta,Show A,-12.5,Movie,Web"]
+    reporting = loads.reporting_load(spark, _feed(spark, rows), target)
+    assert sorted(r["play_time_ms"] for r in reporting.fact.collect()) == [0, 13]
+    tolerant = loads.tolerant_load(spark, parse_lines(_lines(spark, rows), "escaped")[0], target + "-t")
+    assert sorted(r["play_time_ms"] for r in tolerant.fact.collect()) == [-12, 12]
