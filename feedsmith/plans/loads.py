@@ -169,10 +169,12 @@ def basic_fact(feed: DataFrame) -> DataFrame:
 
 
 def basic_load(spark: SparkSession, feed: DataFrame, target: str) -> LoadResult:
-    """Basic profile with its quality report; fails on an empty feed."""
-    if feed.isEmpty():
-        raise ValueError("the feed has no rows")
+    """Basic profile with its quality report; fails on an empty feed.  The
+    report's pass over the feed also counts its rows, so an empty feed fails
+    before anything is written without a pass of its own."""
     metrics = feed_quality_counts(typed_feed(feed).drop("source_file", "loaded_at"))
+    if not metrics["rows"]:
+        raise ValueError("the feed has no rows")
     fact = _write_fact(spark, basic_fact(feed), target)
     metrics["loaded_rows"] = fact.count()
     return LoadResult(fact, metrics)
