@@ -10,6 +10,8 @@ from feedsmith.schemas import NULL_TOKENS
 # A run of Unicode letters, or a run of anything else.
 _RUNS = r"\p{L}+|\P{L}+"
 _STARTS_WITH_LETTER = r"^\p{L}"
+# Text made of letters and spaces only, where initcap already gives the result.
+_LETTERS_AND_SPACES = r"^[\p{L} ]*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,10 +29,12 @@ def title_case(c: Column | str) -> Column:
     the rest of the run; every other character stays as it is and in place.
 
     ``pare-pare`` -> ``Pare-Pare``, ``ka'lo`` -> ``Ka'Lo``, ``14th`` -> ``14Th``.
-    Spark's ``initcap`` only breaks words at spaces, so the string is cut into
+    Spark's ``initcap`` only breaks words at spaces, so it is used directly
+    for text of letters and spaces (most place names); other text is cut into
     letter and non-letter runs and each letter run is capitalised.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_RUNS), 0)
+    c = _col(c)
+    runs = F.regexp_extract_all(c, F.lit(_RUNS), 0)
     titled = F.transform(
         runs,
         lambda r: F.when(
@@ -38,7 +42,7 @@ def title_case(c: Column | str) -> Column:
             F.concat(F.upper(F.substr(r, F.lit(1), F.lit(1))), F.lower(F.substr(r, F.lit(2)))),
         ).otherwise(r),
     )
-    return F.array_join(titled, "")
+    return F.when(c.rlike(_LETTERS_AND_SPACES), F.initcap(c)).otherwise(F.array_join(titled, ""))
 
 
 def location(province: Column | str, city: Column | str) -> Column:
