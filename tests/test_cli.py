@@ -9,8 +9,10 @@ from feedsmith.__main__ import main
 
 def test_usage_lists_jobs(capsys):
     assert main([]) == 2
-    out = capsys.readouterr().out
-    assert "reporting_load" in out and "csv_scan_escaped" in out and "_feed" not in out
+    listed = capsys.readouterr().out.split("jobs:")[1].split(", ")
+    listed = [name.strip() for name in listed]
+    assert "reporting_load" in listed and "csv_scan_escaped" in listed
+    assert not [name for name in listed if name.startswith("_")]
 
 
 def test_runs_a_job(spark, data_root, capsys):
