@@ -38,7 +38,7 @@ def write_table(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 
 def export_reporting(fact: DataFrame, summaries: dict[str, DataFrame], url: str,
-                     table: str = "usb1", properties: dict | None = None,
+                     table: str = "reporting_fact", properties: dict | None = None,
                      keep_definition: bool = False) -> None:
     """Load a checked reporting fact table and its summaries (``name`` ->
     DataFrame, written as tables of that name)."""
