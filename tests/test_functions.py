@@ -1,4 +1,5 @@
-"""Column expressions on small hand-made rows, odd values included."""
+"""Column expressions on small hand-made rows, odd values included.  All
+values are made up for the tests."""
 
 from __future__ import annotations
 

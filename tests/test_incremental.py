@@ -53,6 +53,7 @@ def test_resume_loads_pending_files_once(spark, sf, feed):
 
 def test_failed_check_keeps_old_table(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="feedsmith-overwrite-"), "fact")
+    # A made-up fact row.
     row = (1, 5, "d1", "T", dt.datetime(2025, 1, 1), "Movie", "Web", "Bali", "Kuta", "Bali, Kuta", 10)
     schema = ("id long, user_id int, session_id string, event_type string, event_time timestamp_ntz, "
               "content_type string, device_type string, province string, city string, location string, "

@@ -1,4 +1,5 @@
-"""Delivery reports on small hand-made feeds."""
+"""Delivery reports on small hand-made feeds; every row is made up for the
+tests."""
 
 from __future__ import annotations
 
