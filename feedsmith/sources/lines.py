@@ -31,7 +31,7 @@ MAX_FIELDS = len(FEED_COLUMNS)
 _PLAIN_FIELD = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
 _ESCAPED_FIELD = (
     r',("[^"\\]*(?:(?:\\.|"")[^"\\]*)*"(?=,|$)'
-    r'|[^,\\]*(?:\\.?[^,\\]*)*)'
+    r'|[^,\\]*(?:\\.[^,\\]*)*\\?)'
 )
 _QUOTED = r'^"[\s\S]*"$'
 
