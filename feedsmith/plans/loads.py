@@ -26,7 +26,7 @@ from feedsmith.operators.cleaning import (
     TEXT_TARGET_COLUMNS, basic_clean, conformance_problems, reporting_clean_exact,
     tolerant_clean, to_reporting_types,
 )
-from feedsmith.operators.dedup import distinct_rows, keep_earliest, keep_latest
+from feedsmith.operators.dedup import keep_earliest, keep_latest
 from feedsmith.operators.keys import dense_ids
 from feedsmith.operators.packed import SPLIT_NAMES, split_tokens
 from feedsmith.operators.quality import feed_quality_counts, lines_profile
@@ -35,7 +35,7 @@ from feedsmith.schemas import (
     BASIC_COLUMNS, ENRICHED_COLUMNS, FEED_COLUMNS, INT_MAX, INT_MIN,
     REPORTING_COLUMNS, TEXT_LIMIT,
 )
-from feedsmith.sources.feed import nullify_feed, typed_feed
+from feedsmith.sources.feed import typed_feed
 from feedsmith.sources.tables import replace_table, table_scan
 
 
@@ -160,10 +160,14 @@ def enriched_load(spark: SparkSession, feed: DataFrame, target: str) -> LoadResu
 
 
 def basic_fact(feed: DataFrame) -> DataFrame:
-    """Basic fact rows: repeats removed, zero fill, bad times dropped, earliest
-    view per user, device and title, numbered by the key."""
-    unique = distinct_rows(nullify_feed(feed), FEED_COLUMNS)
-    kept = keep_earliest(basic_clean(unique))
+    """Basic fact rows: zero fill, bad times dropped, earliest view per user,
+    device and title, numbered by the key.
+
+    Repeated rows count once, but removing them first would change nothing
+    here: a repeat yields the same key and time as its original, and only the
+    earliest time per key is kept.  So the rows go straight to the
+    keep-earliest shuffle, and the repeat count comes from the quality pass."""
+    kept = keep_earliest(basic_clean(feed))
     return dense_ids(kept, ["user_id", "session_id", "event_type"]).withColumn(
         "id", F.col("id").cast("int")).select("id", *BASIC_COLUMNS)
 
