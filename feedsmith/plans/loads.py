@@ -61,19 +61,6 @@ def _problem_flag(exact: DataFrame, columns: list[str]):
     return flag
 
 
-def check_reporting_rows(exact: DataFrame, columns: list[str] = REPORTING_COLUMNS) -> dict:
-    """One pass over cleaned rows: row count, unparsed times and values the
-    target would reject.  Raises :class:`ConformanceError` listing a few of the
-    rejected values, so nothing is written."""
-    stats = exact.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("event_time").isNull()).alias("invalid_times"),
-        F.count_if(_problem_flag(exact, columns)).alias("problems"),
-    ).first()
-    _raise_on_problems(exact, stats["problems"])
-    return {"rows": stats["rows"], "invalid_times": stats["invalid_times"]}
-
-
 def _raise_on_problems(exact: DataFrame, problems: int) -> None:
     if problems:
         sample = [r.asDict() for r in conformance_problems(exact).limit(10).collect()]

@@ -82,3 +82,11 @@ def test_clamp_keeps_null(spark):
 def test_location_null_when_either_missing(spark):
     df = spark.createDataFrame([("Bali", "Ubud"), (None, "Ubud"), ("Bali", None)], "p string, c string")
     assert [r[0] for r in df.select(location("p", "c")).collect()] == ["Bali, Ubud", None, None]
+
+
+def test_require_non_empty(spark):
+    from feedsmith.operators.quality import require_non_empty
+    df = spark.createDataFrame([(1,)], "v int")
+    assert require_non_empty(df) is df
+    with pytest.raises(ValueError):
+        require_non_empty(df.where("v > 1"))
