@@ -382,3 +382,11 @@ TOLERANT_USERS_BY_PROVINCE_SQL = (f"WITH {_parsed_lines('escaped')}, {_tolerant(
 TOLERANT_USERS_BY_CONTENT_TYPE_SQL = (f"WITH {_parsed_lines('escaped')}, {_tolerant('rows')} "
                                       "SELECT content_type, count(DISTINCT user_id) AS user_count "
                                       "FROM fact GROUP BY content_type")
+
+FINAL_DAILY_VIEWERS_SQL = f"""WITH typed AS ({_TYPED}),
+clean AS ({_CLEAN.replace("FROM typed", ", loaded_at FROM typed")}),
+counted AS (SELECT * FROM clean WHERE event_time IS NOT NULL AND event_time >= loaded_at - INTERVAL 48 HOUR),
+daily AS (SELECT CAST(event_time AS DATE) AS view_date, count(DISTINCT user_id) AS viewers, count(*) AS views
+  FROM counted GROUP BY CAST(event_time AS DATE))
+SELECT * FROM daily
+WHERE CAST(view_date + 1 AS TIMESTAMP) <= (SELECT max(loaded_at) FROM counted) - INTERVAL 48 HOUR"""
