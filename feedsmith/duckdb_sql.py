@@ -390,3 +390,9 @@ daily AS (SELECT CAST(event_time AS DATE) AS view_date, count(DISTINCT user_id)
   FROM counted GROUP BY CAST(event_time AS DATE))
 SELECT * FROM daily
 WHERE CAST(view_date + 1 AS TIMESTAMP) <= (SELECT max(loaded_at) FROM counted) - INTERVAL 48 HOUR"""
+
+SHARED_DEVICE_CLUSTERS_SQL = f"""WITH RECURSIVE typed AS ({_TYPED}), clean AS ({_CLEAN}),
+edges AS (SELECT DISTINCT user_id AS u, session_id AS d FROM clean WHERE user_id <> 0 AND session_id <> 'unknown'),
+pairs AS (SELECT DISTINCT e1.u AS a, e2.u AS b FROM edges e1 JOIN edges e2 ON e1.d = e2.d),
+reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a)
+SELECT a AS user_id, min(b) AS cluster_id, count(DISTINCT b) AS cluster_size FROM reach GROUP BY a"""

@@ -62,6 +62,7 @@ CASES = {
     "tolerant_load_repaired": (jobs.tolerant_load_repaired, sql.TOLERANT_LOAD_REPAIRED_SQL),
     "tolerant_users_by_province": (jobs.tolerant_users_by_province, sql.TOLERANT_USERS_BY_PROVINCE_SQL),
     "tolerant_users_by_content_type": (jobs.tolerant_users_by_content_type, sql.TOLERANT_USERS_BY_CONTENT_TYPE_SQL),
+    "shared_device_clusters": (jobs.shared_device_clusters, sql.SHARED_DEVICE_CLUSTERS_SQL),
 }
 
 
