@@ -386,9 +386,11 @@ def fact_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reporting fact per file date, written partitioned by date."""
+    """Reporting fact per file date, written partitioned by date into a new
+    table for this data (a scheduled run passes its own target and date to
+    :func:`feedsmith.plans.incremental.daily_partition_load`)."""
     spark = _spark(spark)
-    target = session.table_path(spark, "daily_fact")
+    target = f"{session.fresh_folder(spark, 'daily')}/fact"
     return incremental.daily_partition_load(spark, _feed(spark, data_dir), target)
 
 
