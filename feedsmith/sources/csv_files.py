@@ -1,35 +1,47 @@
 """Delivered CSV files read straight from storage.
 
-Each file is read as one text value and cut into numbered lines, giving the
-same ``(file_name, line_no, line)`` rows as the raw-lines table, so both
-dialects of :mod:`feedsmith.sources.lines` apply, headers bind per file and
-a file listing its columns in another order still loads correctly.  Reading
-a file whole lets lines be numbered exactly; each file is handled by one
-task, so files are expected to be daily extracts rather than single
-multi-gigabyte files.  Quoted fields spanning lines are not supported.
+Files are read as text in ordinary splits, so a very large file is spread
+over many tasks, and each line gets its exact 1-based number within its
+file: its position inside its split plus the number of lines in the file's
+earlier splits.  The result has the same ``(file_name, line_no, line)`` rows
+as the raw-lines table, so both dialects of :mod:`feedsmith.sources.lines`
+apply, headers bind per file and a file listing its columns in another order
+still loads correctly.  Quoted fields spanning lines are not supported.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedsmith.operators.joins import join_lookup
 from feedsmith.schemas import FEED_COLUMNS
 from feedsmith.sources.lines import parse_lines
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file_name``, ``line_no`` (1-based), ``line`` and ``loaded_at`` (the
-    file's modification time) for every line of the CSV files at ``path``."""
+    file's modification time) for every line of the CSV files at ``path``.
+
+    Lines are numbered inside each split (a split holds a bounded number of
+    bytes, so the window is bounded too), splits are counted, and each
+    split's offset - the lines in the same file's earlier splits - comes from
+    a table of one row per split, broadcast after its size is checked."""
     paths = [path] if isinstance(path, str) else list(path)
-    files = spark.read.text(paths, wholetext=True).select(
+    text = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
-        "value")
-    return files.select(
-        "file_name", "loaded_at",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "loaded_at")
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_seq"))
+    in_block = Window.partitionBy("file_name", "_block").orderBy("_seq")
+    numbered = text.withColumn("_pos", F.row_number().over(in_block))
+    blocks = numbered.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (join_lookup(numbered, offsets, ["file_name", "_block"])
+            .select("file_name", (F.col("_before") + F.col("_pos")).cast("long").alias("line_no"),
+                    F.regexp_replace("line", "\r$", "").alias("line"), "loaded_at"))
 
 
 def read_feed_csv(spark: SparkSession, path: str | list[str], dialect: str = "plain") -> tuple[DataFrame, DataFrame]:

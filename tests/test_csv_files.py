@@ -59,3 +59,19 @@ def test_rename_columns_is_exact(spark):
 def test_nan_to_null(spark):
     df = spark.createDataFrame([(float("nan"), "a"), (1.5, "b")], "v double, s string")
     assert [r["v"] for r in nan_to_null(df).collect()] == [None, 1.5]
+
+
+def test_line_numbers_hold_across_splits_of_one_file(spark):
+    folder = tempfile.mkdtemp(prefix="feedsmith-csv-")
+    # Made-up rows: one file large enough to be read in several splits.
+    body = [f"{i},5/1/2023 8:{i % 60:02d},d{i},bali,kuta,Show {i},{i},Movie,Web" for i in range(1, 3001)]
+    _write(folder, "big.csv", [HEADER] + body)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+        lines = read_lines(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 5
+        got = sorted((r["line_no"], r["line"]) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate([HEADER] + body, 1))
