@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsmith.operators.keys import number_within_groups
 from feedsmith.schemas import DEDUP_KEY
 
 
@@ -51,5 +52,9 @@ def keep_earliest(df: DataFrame, keys: list[str] = DEDUP_KEY, time: str = "event
 
 
 def rank_keep_all(df: DataFrame, keys: list[str] = DEDUP_KEY, time: str = "event_time") -> DataFrame:
-    """Every row, with ``row_num`` in keep-latest order (rank 1 is the kept row)."""
-    return rank_rows(df, keys, time, True, "row_num")
+    """Every row, with ``row_num`` in keep-latest order (rank 1 is the kept row).
+
+    Every row of a key must be numbered, so no map-side limit applies; the
+    numbering is split over range partitions instead of one window task per
+    key, so a key holding a large share of the rows spreads over many tasks."""
+    return number_within_groups(df, keys, _order(df, keys, time, True), "row_num")

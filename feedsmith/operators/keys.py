@@ -48,3 +48,32 @@ def dense_ids(df: DataFrame, order: list[str | Column], id_col: str = "id",
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
         id_col, (start_col + F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long"))
     return numbered.select(id_col, *[c for c in df.columns])
+
+
+def number_within_groups(df: DataFrame, keys: list[str], order: list[Column],
+                         name: str = "row_num", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: each row's position 1, 2, ... inside its ``keys`` group in
+    ``order``, without putting a whole group into one task.
+
+    Rows are range-partitioned on (keys, order, a per-row tie-break), so a
+    group holding a large share of the rows - even of identical rows - is
+    split over several partitions, sorted and checkpointed.  Each row's
+    position is its place inside its (partition, group) run plus the number of
+    the group's rows in earlier partitions, taken from a table with one row
+    per (partition, group)."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    tagged = df.withColumn("_tb", F.monotonically_increasing_id())
+    sort = [F.col(k).asc_nulls_last() for k in keys] + list(order) + [F.col("_tb").asc()]
+    ranged = tagged.repartitionByRange(partitions, *sort) if partitions else tagged.repartitionByRange(*sort)
+    ranged = (ranged.sortWithinPartitions(*sort)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    runs = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(F.col("_part").alias("_run_part"), *[F.col(k).alias(f"_run_{k}") for k in keys], "_first",
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    cond = [F.col("_part") == F.col("_run_part")] + [F.col(k).eqNullSafe(F.col(f"_run_{k}")) for k in keys]
+    return ranged.join(runs, cond).select(
+        *df.columns, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(name))

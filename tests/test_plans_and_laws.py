@@ -95,3 +95,23 @@ def test_keep_latest_with_one_key_holding_a_third_of_rows(spark):
     assert len(out) == 6001
     hot = out[(7, "hot")]
     assert hot["event_time"] is None and hot["content_type"] == "Series"
+
+
+def test_rank_keep_all_splits_a_hot_key(spark):
+    # Made-up rows: one key with 2,000 rows, 700 of them identical, plus small keys.
+    import datetime as dt
+    from feedsmith.operators.dedup import rank_keep_all
+    base = dt.datetime(2025, 1, 1)
+    hot = [(7, "hot", "T", base + dt.timedelta(minutes=i % 1300), "Movie", "Web", "P", "C", "P, C", 1)
+           for i in range(1300)]
+    hot += [(7, "hot", "T", None, "Clip", "Web", "P", "C", "P, C", 2)] * 700
+    small = [(i, "d", "T", base, "Clip", "iOS", "P", "C", "P, C", i) for i in range(300)]
+    schema = ("user_id int, session_id string, event_type string, event_time timestamp_ntz, content_type string, "
+              "device_type string, province string, city string, location string, play_time_ms int")
+    out = rank_keep_all(spark.createDataFrame(hot + small, schema).repartition(5)).collect()
+    hot_rows = sorted((r["row_num"], r["event_time"]) for r in out if r["session_id"] == "hot")
+    assert [n for n, _ in hot_rows] == list(range(1, 2001))
+    assert all(t is None for _, t in hot_rows[:700])
+    later = [t for _, t in hot_rows[700:]]
+    assert later == sorted(later, reverse=True)
+    assert all(r["row_num"] == 1 for r in out if r["session_id"] == "d")
