@@ -6,7 +6,8 @@ partitioned result is checkpointed to the shared checkpoint folder so its
 partitions are fixed, every partition's row count is taken (one small row per
 partition), and each row's number is its partition's offset plus its
 position.  Only the per-partition offsets - as many rows as partitions - are
-broadcast.
+broadcast.  :func:`number_within_groups` numbers rows inside groups the same
+way, so no group, however large, lands whole in one task.
 """
 
 from __future__ import annotations
