@@ -13,12 +13,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     Callers validate ``df`` first, so a failed check leaves the old content in
     place.  A DataFrame that reads the table it replaces must be cut from it
     first (checkpoint), since Spark refuses to overwrite a path it is reading.
-    With ``partition_by`` and dynamic partition overwrite only the partitions
-    present in ``df`` are replaced.
+    With ``partition_by`` only the partitions present in ``df`` are replaced
+    (dynamic partition overwrite, set on this write alone).
     """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
 
 
