@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.llm import packing, pieces, warc
-from feedsmith.session import configure, data_path, fresh_folder
+from feedsmith.llm import (jaccard_join, language, packing, personal_data, pieces, quality_rules, secrets,
+                           spans, url_filter, warc)
+from feedsmith.session import checkpoint_dir, configure, data_path, fresh_folder
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -52,3 +53,62 @@ def sequence_pieces(docs: DataFrame) -> DataFrame:
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         packed = packing.pack_documents(docs, file.read())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held
+    out from training, to measure the predictions."""
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"))
+    network = language.train_network(docs.where(~F.col("held_out")))
+    return language.predict_languages(docs, network).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe every document and judge it by rules learnt from the labelled ones."""
+    checkpoint_dir(spark)
+    described = quality_rules.text_statistics(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text").checkpoint()
+    rules = quality_rules.learn_rules(*labelled(spark, data_dir, described))
+    failed = quality_rules.base_failed()
+    return described.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                            (~failed & quality_rules.verdict(rules)).alias("kept"))
+
+
+def labelled(spark: SparkSession, data_dir: str, described: DataFrame) -> tuple[DataFrame, Column]:
+    """The described documents with a quality label, and which of them are poor."""
+    labels = read(spark, data_dir, "labels").where("quality is not null").select("doc_id", "quality")
+    return described.join(labels, "doc_id"), F.col("quality") == 0
+
+
+# Hosts with the start of their paths, and what becomes of their pages.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan every document for secrets, starting a new ledger."""
+    found = secrets.scan_documents(read(spark, data_dir, "documents"), fresh_folder(spark, "secret-ledger"))
+    base = spans.of_kinds(F.col("spans"), ["assign", "access", "hex"])
+    return found.select("doc_id", *[count_of(kind) for kind in ("assign", "access", "hex")],
+                        F.sha2(spans.written(base), 256).alias("base_sha256"), spans.written(F.col("spans")).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document."""
+    found = personal_data.personal_data(read(spark, data_dir, "documents"))
+    base = personal_data.base_spans(F.col("spans"))
+    return found.select("doc_id", *[count_of(kind) for kind in personal_data.BASE_KINDS],
+                        F.sha2(spans.written(base), 256).alias("base_sha256"), spans.written(F.col("spans")).alias("spans"))
+
+
+def count_of(kind: str) -> Column:
+    return F.size(spans.of_kinds(F.col("spans"), [kind])).cast("long").alias(f"n_{kind}")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.near_duplicates(read(spark, data_dir, "documents"), words=3, threshold=0.9)
