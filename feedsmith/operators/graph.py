@@ -1,15 +1,15 @@
-"""Connected components of the viewer-device graph with DataFrame joins.
-
-Viewers and devices form a bipartite graph with an edge for every (user,
-device) pair seen together.  Components are found by min-label propagation:
-every device takes the smallest label among its viewers, then every viewer
-the smallest label among its devices, and then every viewer jumps to its
-label's own label (labels are viewer ids, so a long chain is shortened by
-half each round), until no label changes.  Each round is two aggregations
-over the distinct edges (map-side partial minima, so a device shared by very
-many viewers is reduced before the shuffle), one lookup join of labels and
-one count of changed labels.  Labels and edges are checkpointed every round,
-so lineage stays short and a lost executor only repeats the current round.
+"""Connected components with DataFrame joins.
+
+Members that share a group (viewers of a device, say) are linked to the
+group's smallest member, which keeps them connected with one edge each instead
+of one per pair.  :func:`components` then shrinks any graph to stars around
+each component's smallest node by alternating two steps: every node links its
+larger neighbours, then its smaller ones, to its smallest neighbour.  A chain
+of n nodes takes on the order of log n rounds, whatever its order.
+
+Every step aggregates minima on the map side and joins them back, so adaptive
+execution can split a node with very many neighbours.  Edges are checkpointed
+each round: lineage stays short and a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -17,30 +17,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsmith.session import checkpoint_dir
+
 
-def connected_users(edges: DataFrame, user: str = "user_id", item: str = "session_id",
-                    max_rounds: int = 100) -> DataFrame:
+def star_edges(rows: DataFrame, member: str, group: str) -> DataFrame:
+    """Edges ``(a, b)``, ``a > b``, from each member to the smallest member of
+    each of its groups."""
+    smallest = rows.groupBy(group).agg(F.min(member).alias("b"), F.max(member).alias("_last")).where("b < _last")
+    return (rows.join(smallest.drop("_last"), group)
+            .select(F.col(member).alias("a"), "b").where("a > b").distinct())
+
+
+def _relink(edges: DataFrame, larger: bool) -> DataFrame:
+    """Link each node's larger (or else smaller) neighbours to its smallest neighbour."""
+    if larger:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        linked = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    else:
+        smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+        linked = (edges.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                  .unionByName(smallest.withColumnRenamed("m", "b")))
+    return linked.where("a > b").distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``(a, b)``: each node that is not its component's smallest, with that
+    smallest node.  ``edges`` has columns ``a > b``."""
+    checkpoint_dir(edges.sparkSession)
+    mark = [F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
+    edges = edges.checkpoint()
+    before, after = None, edges.agg(*mark).first()
+    while after != before:
+        edges = _relink(_relink(edges, larger=True), larger=False).checkpoint()
+        before, after = after, edges.agg(*mark).first()
+    return edges
+
+
+def connected_users(edges: DataFrame, user: str = "user_id", item: str = "session_id") -> DataFrame:
     """``(user, cluster_id, cluster_size)``: the smallest user in each user's
     component and the component's number of distinct users."""
-    e = edges.select(F.col(user).alias("u"), F.col(item).alias("d")).distinct().checkpoint(eager=True)
-    labels = e.select("u").distinct().withColumn("label", F.col("u")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        device_label = e.join(labels, "u").groupBy("d").agg(F.min("label").alias("dl"))
-        proposed = e.join(device_label, "d").groupBy("u").agg(F.min("dl").alias("nl"))
-        stepped = (labels.join(proposed, "u", "left")
-                   .select("u", F.col("label").alias("_old"),
-                           F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumps = stepped.select(F.col("u").alias("label"), F.col("label").alias("_jump"))
-        updated = (stepped.join(jumps, "label", "left")
-                   .select("u", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
-                   .withColumn("_changed", F.col("label") < F.col("_old")).drop("_old")
-                   .checkpoint(eager=True))
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    rows = edges.select(F.col(user).alias("u"), F.col(item).alias("d")).distinct()
+    linked = components(star_edges(rows, "u", "d")).withColumnsRenamed({"a": "u", "b": "label"})
+    labels = rows.select("u").distinct().join(linked, "u", "left").select("u", F.coalesce("label", "u").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("u").alias(user), F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long"))
