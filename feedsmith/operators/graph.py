@@ -9,7 +9,7 @@ of n nodes takes on the order of log n rounds, whatever its order.
 
 Every step aggregates minima on the map side and joins them back, so adaptive
 execution can split a node with very many neighbours.  Edges are checkpointed
-each round: lineage stays short and a lost executor repeats one round at most.
+each step: lineage stays short and a lost executor repeats one step at most.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from feedsmith.session import checkpoint_dir
 
 
 def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Join an aggregate of ``rows`` back to them.  Comparing structs makes
+    """Join an aggregate of ``rows`` back to them.  The second join column makes
     Spark shuffle both sides anew for the join, which lets adaptive execution
     split a key with very many rows; it could not split the aggregate's own
     partitions."""
-    return rows.join(table.withColumnRenamed(key, "_key"), F.struct(F.col(key)) == F.struct(F.col("_key"))).drop("_key")
+    both = F.xxhash64(key)
+    return rows.withColumn("_hash", both).join(table.withColumn("_hash", both), [key, "_hash"]).drop("_hash")
 
 
 def star_edges(rows: DataFrame, member: str, group: str) -> DataFrame:
@@ -57,7 +58,8 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.checkpoint()
     before, after = None, edges.agg(*mark).first()
     while after != before:
-        edges = _relink(_relink(edges, larger=True), larger=False).checkpoint()
+        edges = _relink(edges, larger=True).checkpoint()
+        edges = _relink(edges, larger=False).checkpoint()
         before, after = after, edges.agg(*mark).first()
     return edges
 
