@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 BLOCK = 4096
 # Entries a task remembers before it starts afresh, and the longest text kept.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 REMEMBERED_LENGTH = 48
 
 
@@ -70,7 +70,7 @@ class PieceCodec:
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if len(piece) > 1:
-                self.automaton.add_word(piece, piece)
+                self.automaton.add_word(piece, (1 - len(piece), piece))
         self.automaton.make_automaton()
         # Letters and signs of a word can be encoded apart unless a piece joins them.
         letter, sign = r"[^\W_]", rf"(?:_|[^\w{SPACE}])"
@@ -152,36 +152,37 @@ class PieceCodec:
         """For each position of a block, the tokens that start there, longest last."""
         low, high = block * BLOCK, min(len(text), (block + 1) * BLOCK)
         found = [[character] for character in text[low:high]]
-        for end, piece in self.automaton.iter(text, low, min(len(text), high + self.longest)):
-            start = end - len(piece) + 1
-            if start < high:
-                found[start - low].append(piece)
+        found += [[] for _ in range(self.longest)]  # pieces that start in the next block
+        for end, (back, piece) in self.automaton.iter(text, low, min(len(text), high + self.longest)):
+            found[end + back - low].append(piece)
         return found
 
     def backtrack(self, text: str) -> bytes:
         """Ids of a text, as little-endian 32-bit integers."""
-        blocks: dict[int, list[list[str]]] = {}
+        size, pairs = len(text), self.pairs
         tokens: list[str] = []
         choices: list[int] = []
-        at, failed, choice = 0, 0, None
-        while at < len(text):
-            block = at // BLOCK
-            if block not in blocks:
-                if len(blocks) > 3:
-                    blocks.clear()
-                blocks[block] = self.options(text, block)
-            here = blocks[block][at % BLOCK]
+        at = failed = block = 0
+        choice, left = None, ""
+        found = self.options(text, 0)
+        while at < size:
+            if at // BLOCK != block:
+                block = at // BLOCK
+                found = self.options(text, block)
+            here = found[at - block * BLOCK]
             choice = len(here) - 1 if choice is None else choice
-            left = tokens[-1] if tokens else ""
-            while choice >= 0 and (failed >> (at + len(here[choice])) & 1 or not self.pairs[left, here[choice]]):
+            while choice >= 0:
+                token = here[choice]
+                if pairs[left, token] and not (failed and failed >> at + len(token) & 1):
+                    tokens.append(token)
+                    choices.append(choice)
+                    at, choice, left = at + len(token), None, token
+                    break
                 choice -= 1
-            if choice >= 0:
-                tokens.append(here[choice])
-                choices.append(choice)
-                at, choice = at + len(here[choice]), None
             else:
                 failed |= 1 << at
                 at, choice = at - len(tokens.pop()), choices.pop() - 1
+                left = tokens[-1] if tokens else ""
         return b"".join(map(self.codes.__getitem__, tokens))
 
     def code(self, token: str) -> bytes:
@@ -193,7 +194,11 @@ class PieceCodec:
         """Ids of one word with the space marks before it."""
         if self.joining.search(text):
             return self.backtrack(text)
-        return b"".join(map(self.parts.__getitem__, self.parted.findall(text)))
+        first, *rest = self.parted.findall(text)
+        if not rest:
+            return self.backtrack(first)
+        start = self.words[first[1:]] if first[0] == SPACE != first[1:2] and len(first) > 1 else self.parts[first]
+        return start + b"".join(map(self.parts.__getitem__, rest))
 
     def encode(self, text: str | None) -> bytes:
         """Begin id, the text's ids and end id, as little-endian 32-bit integers."""
