@@ -30,22 +30,26 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 BLOCK = 4096
-# Entries a task remembers before it starts afresh, and the longest text kept.
-REMEMBERED = 500_000
+# Entries of each half of what a task remembers, and the longest text kept.
+REMEMBERED = 350_000
 REMEMBERED_LENGTH = 48
 
 
 class Remembered(dict):
-    """Results of ``make`` by key; emptied when it holds ``REMEMBERED`` entries."""
+    """Results of ``make`` by key.  When ``REMEMBERED`` are held they become the
+    older half: what is used again comes back, the rest goes at the next turn."""
 
     def __init__(self, make):
         super().__init__()
-        self.make = make
+        self.make, self.older = make, {}
 
     def __missing__(self, key):
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
