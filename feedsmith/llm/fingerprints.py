@@ -39,7 +39,7 @@ PLAIN = bytes(ord(chr(i).lower()) if chr(i).isalnum() or i > 127 else 32 for i i
 
 def terms(text: str) -> np.ndarray:
     """Sorted distinct hashed terms of a text."""
-    return np.unique(hashed(text.encode().translate(PLAIN).split()))
+    return np.sort(hashed(set(text.encode().translate(PLAIN).split())))
 
 
 def telling_terms(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -67,26 +67,26 @@ def telling_terms(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.sort(band["term"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def subsets() -> tuple[np.ndarray, np.ndarray]:
-    """Factor and limit of each random subset: it holds the terms whose hash
-    times the factor stays under the limit."""
-    factors = np.random.default_rng(3).integers(0, 1 << 63, LEVELS * PER_LEVEL, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    return factors, np.repeat(np.uint64(0xFFFFFFFFFFFFFFFF) >> np.arange(LEVELS, dtype=np.uint64), PER_LEVEL)
+def subset_factors() -> np.ndarray:
+    """Odd random factors.  Each orders the lexicon anew, by hash times factor;
+    the first half, quarter, ... of that order are its subsets."""
+    return np.random.default_rng(3).integers(0, 1 << 63, PER_LEVEL, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def fingerprint_of(text: str, lexicon: np.ndarray, factors: np.ndarray, limits: np.ndarray) -> str:
+def fingerprint_of(text: str, lexicon: np.ndarray, factors: np.ndarray) -> str:
     """Per subset six hexadecimal digits: five of the hash of its terms in the
     text, one of their number (15: or more)."""
     found = terms(text)
     if len(lexicon):
         kept = found[lexicon[np.minimum(np.searchsorted(lexicon, found), len(lexicon) - 1)] == found]
         found = kept if len(kept) >= FEWEST else found
-    hashes, counts = np.zeros(len(factors), np.uint64), np.zeros(len(factors), np.int64)
-    for i in range(0, len(found), 512):
-        part = found[i:i + 512, None]
-        held = part * factors <= limits
-        hashes += (held * ((part ^ part >> np.uint64(31)) * MIX)).sum(axis=0, dtype=np.uint64)
-        counts += held.sum(axis=0)
+    # The smallest subset that holds a term; so do all larger ones of that order.
+    exponent = np.frexp((found[:, None] * factors).astype(np.float64))[1]
+    place = np.clip(64 - exponent, 0, LEVELS - 1) + np.arange(PER_LEVEL) * LEVELS
+    hashes = np.zeros(LEVELS * PER_LEVEL, np.uint64)
+    np.add.at(hashes, place.ravel(), np.repeat((found ^ found >> np.uint64(31)) * MIX, PER_LEVEL))
+    counts = np.bincount(place.ravel(), minlength=LEVELS * PER_LEVEL)
+    hashes, counts = (x.reshape(PER_LEVEL, LEVELS)[:, ::-1].cumsum(axis=1).ravel() for x in (hashes, counts))
     packed = ((hashes * MIX) >> np.uint64(44) << np.uint64(4)) | np.minimum(counts, 15).astype(np.uint64)
     return packed.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes().hex()
 
@@ -97,8 +97,8 @@ def fingerprint(lexicon: np.ndarray, frame: DataFrame, text: str | Column) -> Co
 
     @F.pandas_udf("string")
     def fingerprints(texts: pd.Series) -> pd.Series:
-        shape = subsets()
-        return texts.map(lambda one: fingerprint_of(one, sent.value, *shape)).astype(object)
+        factors = subset_factors()
+        return texts.map(lambda one: fingerprint_of(one, sent.value, factors)).astype(object)
 
     return fingerprints(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 

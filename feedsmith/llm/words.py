@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 import xxhash
 
@@ -22,6 +24,6 @@ class WordHashes(dict):
 known = WordHashes()
 
 
-def hashed(words: list[bytes]) -> np.ndarray:
+def hashed(words: Collection[bytes]) -> np.ndarray:
     """The hash of each word, in order."""
     return np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
