@@ -9,7 +9,7 @@ from feedsmith.schemas import FEED_DECIMAL
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,7 +37,10 @@ def coerce_int(c: Column | str, default: int = 0) -> Column:
     """Tolerant rule: a decimal number truncated toward zero, anything else
     (junk, units, packed records, null) gives ``default``."""
     c = _col(c)
-    number = F.when(c.rlike(DECIMAL_TEXT), c.try_cast(FEED_DECIMAL).try_cast("bigint"))
+    # Without an exponent the digits before the point are the truncated number.
+    whole = F.when(c.rlike("[eE]"), c.try_cast(FEED_DECIMAL).try_cast("bigint")).otherwise(
+        F.regexp_extract(c, "^[+-]?[0-9]+", 0).try_cast("bigint"))
+    number = F.when(c.rlike(DECIMAL_TEXT), whole)
     return F.coalesce(number, F.lit(default).cast("bigint"))
 
 

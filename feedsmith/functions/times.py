@@ -9,7 +9,7 @@ from feedsmith.schemas import EPOCH
 
 # Month and day with one or two digits, a four-digit year, one space, hour with
 # one or two digits, two-digit minute, nothing around it.
-TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

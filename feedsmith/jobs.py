@@ -22,7 +22,7 @@ from feedsmith.plans import incremental, loads, reports
 from feedsmith.schemas import FEED_COLUMNS, REPORTING_COLUMNS, USER_ID_MAX
 from feedsmith.sources.feed import nullify_feed, read_feed, typed_feed
 from feedsmith.sources.lines import parse_lines
-from feedsmith.sources.tables import replace_table, spread, table_scan
+from feedsmith.sources.tables import replace_table, table_scan
 
 
 def _spark(spark: SparkSession) -> SparkSession:
@@ -34,11 +34,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(_spark(spark).read.parquet(session.data_path(data_dir, "feed_lines")))
+    return _spark(spark).read.parquet(session.data_path(data_dir, "feed_lines"))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(_spark(spark).read.parquet(session.data_path(data_dir, name)))
+    return _spark(spark).read.parquet(session.data_path(data_dir, name))
 
 
 def _escaped_rows(spark: SparkSession, data_dir: str, keep_positions: bool = False) -> DataFrame:
@@ -151,21 +151,14 @@ def reporting_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.reporting_load(spark, _feed(spark, data_dir), out).fact
 
 
-def _reporting_summaries(spark: SparkSession, data_dir: str) -> dict:
-    out = session.table_path(_spark(spark), "reporting")
-    return loads.reporting_load(spark, _feed(spark, data_dir), out).summaries
-
-
 def reporting_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main job, returning the distinct-viewers-per-province table it wrote
-    from the fact table."""
-    return _reporting_summaries(spark, data_dir)["users_by_province"]
+    """Distinct viewers per province over the rows the reporting fact keeps."""
+    return summaries.users_by_province(_latest(spark, data_dir))
 
 
 def reporting_users_by_content_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main job, returning the distinct-viewers-per-content-type table it
-    wrote from the fact table."""
-    return _reporting_summaries(spark, data_dir)["users_by_content_type"]
+    """Distinct viewers per content type over the rows the reporting fact keeps."""
+    return summaries.users_by_content_type(_latest(spark, data_dir))
 
 
 def enriched_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,10 +228,11 @@ def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_checks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic-profile quality report as one row, with the basic load's row count."""
-    spark = _spark(spark)
-    result = loads.basic_load(spark, _feed(spark, data_dir), session.table_path(spark, "basic"))
+    feed = _feed(spark, data_dir)
+    metrics = quality.feed_quality_counts(typed_feed(feed).drop("source_file", "loaded_at"))
+    metrics["loaded_rows"] = dedup.keep_earliest(cleaning.basic_clean(feed)).count()
     names = ["rows", "repeated_rows", "null_cells", "invalid_times", "out_of_range_ids", "loaded_rows"]
-    return spark.createDataFrame([tuple(int(result.metrics[n]) for n in names)],
+    return spark.createDataFrame([tuple(int(metrics[n]) for n in names)],
                                  ", ".join(f"{n} bigint" for n in names))
 
 
@@ -313,19 +307,14 @@ def tolerant_load_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.tolerant_load(spark, rows, out).fact
 
 
-def _tolerant_summaries(spark: SparkSession, data_dir: str) -> dict:
-    out = session.table_path(_spark(spark), "tolerant")
-    return loads.tolerant_load(spark, _escaped_rows(spark, data_dir), out).summaries
-
-
 def tolerant_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tolerant profile, returning its distinct-viewers-per-province table."""
-    return _tolerant_summaries(spark, data_dir)["users_by_province"]
+    """Distinct viewers per province of the tolerant rows, missing ones as one group."""
+    return summaries.users_by_province(cleaning.tolerant_clean(_escaped_rows(spark, data_dir)))
 
 
 def tolerant_users_by_content_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tolerant profile, returning its distinct-viewers-per-content-type table."""
-    return _tolerant_summaries(spark, data_dir)["users_by_content_type"]
+    """Distinct viewers per content type of the tolerant rows, missing ones as one group."""
+    return summaries.users_by_content_type(cleaning.tolerant_clean(_escaped_rows(spark, data_dir)))
 
 
 # ------------------------------------------------------------ delivery reports
@@ -374,7 +363,7 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense numbering 1..N of the stored fact rows by all their columns."""
     fact = _stored_fact(spark, data_dir)
-    return dense_ids(fact, REPORTING_COLUMNS, id_col="new_id").select("id", "new_id")
+    return dense_ids(fact, REPORTING_COLUMNS, id_col="new_id", tiebreak=["id"]).select("id", "new_id")
 
 
 def fact_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsmith.operators.joins import join_lookup
 
 
 def canonical_type(c: Column | str) -> Column:
@@ -50,8 +49,8 @@ def predict(model: dict[str, DataFrame], rows: DataFrame, title: str = "event_ty
             device: str = "device_type") -> DataFrame:
     """Add ``predicted_content_type`` and ``basis`` (``title``, ``device_type``
     or ``overall``) to ``rows``."""
-    by_title = join_lookup(rows, model["title"], title, "left")
-    by_device = join_lookup(by_title, model["device"], device, "left")
+    by_title = rows.join(model["title"], title, "left")
+    by_device = by_title.join(model["device"], device, "left")
     top = model["overall"].first()
     overall = F.lit(top["overall_label"] if top else None).cast("string")
     t, d = F.col(f"{title}_label"), F.col(f"{device}_label")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from feedsmith.functions import null_if_token, parse_timestamp, to_decimal
 from feedsmith.schemas import FEED_COLUMNS, USER_ID_MAX
-from feedsmith.operators.joins import join_lookup
 from feedsmith.sources.tables import replace_table
 
 FILE_DATE_PATTERN = r"views/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
@@ -72,9 +71,8 @@ def resent_files(feed: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFram
 
     involved = (candidates.select("source_file")
                 .unionByName(candidates.select(F.col("same_as").alias("source_file"))).distinct())
-    subset = _distinct_rows_per_file(join_lookup(feed, involved, "source_file", "left_semi"), columns)
-    mine = join_lookup(subset.select("source_file", *columns, "_n"),
-                       candidates.select("source_file", "same_as"), "source_file")
+    subset = _distinct_rows_per_file(feed.join(involved, "source_file", "left_semi"), columns)
+    mine = subset.select("source_file", *columns, "_n").join(candidates.select("source_file", "same_as"), "source_file")
     theirs = subset.select(F.col("source_file").alias("_orig"), *[F.col(c).alias(f"_o_{c}") for c in columns],
                            F.col("_n").alias("_o_n"))
     cond = [mine["same_as"] == theirs["_orig"], mine["_n"] == theirs["_o_n"]]

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedsmith.operators.joins import join_lookup
 from feedsmith.schemas import FEED_COLUMNS
 from feedsmith.sources.lines import parse_lines
 
@@ -39,7 +38,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     blocks = numbered.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return (join_lookup(numbered, offsets, ["file_name", "_block"])
+    return (numbered.join(offsets, ["file_name", "_block"])
             .select("file_name", (F.col("_before") + F.col("_pos")).cast("long").alias("line_no"),
                     F.regexp_replace("line", "\r$", "").alias("line"), "loaded_at"))
 

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.functions import null_if_token
-from feedsmith.operators.joins import join_lookup
 from feedsmith.schemas import FEED_COLUMNS, HEADER_TO_COLUMN
 
 MAX_FIELDS = len(FEED_COLUMNS)
@@ -87,7 +86,7 @@ def parse_lines(lines: DataFrame, dialect: str = "plain",
     body = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
             .select("file_name", "line_no", "line",
                     parse_fields(F.col("line"), dialect).alias("_fields")))
-    bound = join_lookup(body, header_positions(lines, dialect), "file_name")
+    bound = body.join(header_positions(lines, dialect), "file_name")
     too_many = F.size("_fields") > MAX_FIELDS
     rows = bound.where(~too_many).select(
         "file_name", "line_no",

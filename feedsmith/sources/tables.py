@@ -1,21 +1,49 @@
-"""Stored tables: Parquet folders written whole or by partition, read back
-with naive times."""
+"""Stored tables: Parquet folders read back with naive times.
+
+A table that is replaced keeps its versions: each write goes to a folder of its
+own inside the table's, and readers take the newest one that was committed.  A
+write that fails or stops leaves the previous rows in place, and a frame read
+earlier keeps reading its version.  Old versions can be deleted once nothing
+reads them.
+"""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+VERSION = "version-"
+
+
+def _folder(spark: SparkSession, path: str):
+    """Hadoop file system and path object of ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest committed version; ``path`` itself for a plain table."""
+    fs, folder = _folder(spark, path)
+    if not fs.exists(folder):
+        return path
+    names = sorted((status.getPath().getName() for status in fs.listStatus(folder)), reverse=True)
+    for name in names:
+        if name.startswith(VERSION) and fs.exists(_folder(spark, f"{path}/{name}/_SUCCESS")[1]):
+            return f"{path}/{name}"
+    return path
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` with ``df``, which may read that table."""
+    df.write.parquet(f"{path}/{VERSION}{time.time_ns():020d}")
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``.
 
-    Callers validate ``df`` first, so a failed check leaves the old content in
-    place.  A DataFrame that reads the table it replaces must be cut from it
-    first (checkpoint), since Spark refuses to overwrite a path it is reading.
-    With ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite, set on this write alone).
-    """
+def overwrite_folder(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` over a plain folder, such as that of one streaming batch,
+    which a repeated batch fills with the same rows.  With ``partition_by`` only
+    the partitions present in ``df`` are replaced."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
@@ -24,7 +52,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def append_table(df: DataFrame, path: str) -> None:
     """Append ``df``'s rows to the table at ``path``."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").parquet(current_version(df.sparkSession, path))
 
 
 def table_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -33,33 +61,13 @@ def table_scan(spark: SparkSession, path: str, schema: T.StructType | None = Non
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(current_version(spark, path))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table has been written at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-# Inputs up to this size are worth a round-robin shuffle when they arrive in
-# fewer splits than there are cores.
-SPREAD_MAX_BYTES = 8 << 30
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small scan at least one partition per core.
-
-    A large input already arrives in many splits and passes unchanged; a
-    small file stored as a single row group arrives as one split, and the
-    row-by-row cleaning that follows would then run on one core, so it is
-    spread round-robin first (Spark sorts before a round-robin split, so a
-    retried task sees the same rows).  Inputs over :data:`SPREAD_MAX_BYTES`
-    are never reshuffled here."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if size <= SPREAD_MAX_BYTES else df
+    fs, folder = _folder(spark, path)
+    if not fs.exists(folder):
+        return False
+    return current_version(spark, path) != path or any(
+        not status.getPath().getName().startswith(VERSION) for status in fs.listStatus(folder))
