@@ -109,7 +109,7 @@ def best_cuts(ends: list[int], costs: list[float], size: int) -> list[int]:
     return cuts[::-1]
 
 
-def possible_cuts(parts: list[tuple], sentence_end: np.ndarray) -> tuple[list[int], list[float]]:
+def possible_cuts(parts: list[tuple], sentence_end: np.ndarray, size: int) -> tuple[list[int], list[float]]:
     """Ends and costs of all cuts allowed in documents laid end to end."""
     ids = np.concatenate([part[3] for part in parts])
     costs = np.full(len(ids), np.inf)
@@ -117,8 +117,9 @@ def possible_cuts(parts: list[tuple], sentence_end: np.ndarray) -> tuple[list[in
     costs[np.cumsum([len(part[3]) for part in parts]) - 1] = 0.0
     at = np.flatnonzero(costs < np.inf)
     gaps = np.diff(at, prepend=-1)
-    for i in np.flatnonzero(gaps > STRETCH):
-        costs[at[i] - gaps[i] + STRETCH:at[i]:STRETCH] = SENTENCE_COST
+    stretch = min(STRETCH, size)
+    for i in np.flatnonzero(gaps > stretch):
+        costs[at[i] - gaps[i] + stretch:at[i]:stretch] = SENTENCE_COST
     at = np.flatnonzero(costs < np.inf)
     return (at + 1).tolist(), costs[at].tolist()
 
@@ -139,7 +140,7 @@ def pack_documents(docs: DataFrame, definition: str, size: int = 2048, end_id: i
         def sequences(last: bool) -> Iterator[pa.RecordBatch]:
             """Put what waits into sequences; the last two windows of a block wait on."""
             nonlocal sequence, waiting
-            cuts = best_cuts(*possible_cuts(waiting, tokens.sentence_end), size)
+            cuts = best_cuts(*possible_cuts(waiting, tokens.sentence_end, size), size)
             cuts = cuts if last else cuts[:-2]
             rows, kept, low, k = [], [], 0, 0
             for document, total, start, ids in waiting:

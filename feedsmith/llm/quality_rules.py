@@ -8,7 +8,7 @@ conditions that hold up on labelled documents kept aside.  Documents that a
 rule covers are set apart before the next rule is grown.  The list becomes one
 ordered conditional expression, so judging a document needs no model.
 
-Thresholds are quantiles of the labelled documents, and each growing step is
+Thresholds are quantiles of the poor and of the good documents, and each growing step is
 one aggregation to a count per statistic and quantile, whatever the number of
 documents.
 
@@ -170,8 +170,9 @@ def learn_rules(labelled: DataFrame, poor: Column, doc_id: str = "doc_id") -> li
     rows = labelled.select(*{part for parts in FEATURES.values() for part in parts.split(" / ")}, poor.alias("poor"),
                            (F.pmod(F.xxhash64(doc_id), F.lit(3)) == 0).alias("aside")).checkpoint()
     shares = [i / BINS for i in range(1, BINS)]
-    quantiles = rows.where("poor").agg(*[F.percentile_approx(feature(name), shares, 1000).alias(name) for name in FEATURES]).first()
-    limits = {name: sorted(set(quantiles[name] or [])) for name in FEATURES}
+    quantiles = [part.agg(*[F.percentile_approx(feature(name), shares, 1000).alias(name) for name in FEATURES]).first()
+                 for part in (rows.where("poor"), rows.where("not poor"))]
+    limits = {name: sorted({limit for part in quantiles for limit in part[name] or []}) for name in FEATURES}
     rules: list[Rule] = []
     while len(rules) < MOST_RULES:
         rule: Rule = ()

@@ -7,23 +7,9 @@ from collections.abc import Collection
 import numpy as np
 import xxhash
 
-REMEMBERED = 500_000  # word hashes a task remembers before it starts afresh
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-known = WordHashes()
-
-
 def hashed(words: Collection[bytes]) -> np.ndarray:
-    """The hash of each word, in order."""
-    return np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
+    """The 64-bit hash of each word, in order."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
