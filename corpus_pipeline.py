@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.llm import jaccard_join, language, quality_rules, secrets
-from feedsmith.llm.jobs import labelled, read, sequence_pieces
+from feedsmith.llm.jobs import for_long_texts, labelled, read, sequence_pieces
 from feedsmith.session import checkpoint_dir, fresh_folder
 
 LEAST_SCORE = 0.4  # of the predicted language; with four languages, 0.25 is a guess
@@ -19,6 +19,7 @@ LEAST_SCORE = 0.4  # of the predicted language; with four languages, 0.25 is a g
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those in no learnt language."""
+    for_long_texts(spark)
     judged = language.predict_languages(docs, language.train_network(docs))
     return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 

@@ -15,8 +15,15 @@ from feedsmith.llm import (jaccard_join, language, packing, personal_data, piece
 from feedsmith.session import checkpoint_dir, configure, data_path, fresh_folder
 
 
+def for_long_texts(spark: SparkSession) -> SparkSession:
+    """Send Python fewer rows at a time than Spark does by default: a row may
+    hold several long texts, and a task holds a whole batch in memory."""
+    configure(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return spark
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return configure(spark).read.parquet(data_path(data_dir, table))
+    return for_long_texts(spark).read.parquet(data_path(data_dir, table))
 
 
 def tokenizer_file(name: str) -> str:
