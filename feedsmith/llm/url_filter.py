@@ -8,8 +8,8 @@ holds one of the ``unwanted`` words are its examples of what to block, the
 others of what to allow, so that words which keep such company (``win``,
 ``cheap``) count as well.
 
-The lexicon holds the ``LEXICON`` most frequent words; other parts are spelt in
-letters, so both models have a bounded size and travel to the tasks.
+The lexicon holds the most frequent words, at most ``LEXICON``; other parts are
+spelt in letters, so both models have a bounded size and travel to the tasks.
 
 Defined results: a null url, or one without ``://``, has an empty host and
 path and is allowed; repeated rows get the same verdict; extra columns are
@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsmith.session import checkpoint_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 UNWANTED = ("adult", "ads", "bets", "casino", "pills", "porn", "spam")
 LEXICON = 50_000
@@ -55,7 +57,11 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column
 
 
 def word_counts(pages: DataFrame, url: str = "url", html: str = "html") -> dict[str, int]:
-    """The ``LEXICON`` most frequent words of all pages with their counts."""
+    """The most frequent words of all pages with their counts.
+
+    Words are ranked in steps of a sixteenth of a doubling in frequency, of which
+    there are at most a thousand; the rarest step that still fits into
+    ``LEXICON`` words is the last one taken whole."""
     word = re.compile(rf"[a-z]{{2,{LONGEST}}}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +78,16 @@ def word_counts(pages: DataFrame, url: str = "url", html: str = "html") -> dict[
         yield batch(found)
 
     texts = pages.select(F.concat_ws(" ", url, F.regexp_replace(F.col(html), "<[^>]*>", " ")).alias("text"))
-    counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {row.word: row.n for row in counts.orderBy(F.desc("n"), "word").limit(LEXICON).collect()}
+    checkpoint_dir(pages.sparkSession)
+    counts = (texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+              .withColumn("step", F.floor(F.log2("n") * 16)).checkpoint())
+    words, least = 0, math.inf
+    for row in counts.groupBy("step").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():
+        words += row.words
+        if words > LEXICON:
+            break
+        least = row.step
+    return {row.word: row.n for row in counts.where(F.col("step") >= least).collect()}
 
 
 class Segmenter(dict):
