@@ -132,10 +132,20 @@ class ByteNetwork:
 
 def train_network(labelled: DataFrame, per_language: int = 600, doc_id: str = "doc_id", text: str = "text",
                   lang: str = "lang") -> ByteNetwork | None:
-    """A network trained on at most ``per_language`` documents of each language."""
+    """A network trained on at most ``per_language`` documents of each language:
+    those with the smallest hashes of their ids.
+
+    A first count of each language bounds the hashes worth looking at, leaving
+    about four times the documents needed however many there are."""
+    labelled = labelled.where(F.col(lang).isNotNull())
+    counts = labelled.groupBy(F.col(lang).alias("lang")).agg(F.count(F.lit(1)).alias("n")).collect()
+    if not counts:
+        return None
     order = F.xxhash64(F.col(doc_id).cast("string"))
+    bounds = F.create_map(*[F.lit(part) for row in counts
+                            for part in (row.lang, 2.0 ** 64 * min(1.0, 4 * per_language / row.n) - 2.0 ** 63)])
     begin = F.pmod(F.xxhash64(F.lit(1), order), F.greatest(F.length(text) - WINDOW, F.lit(1))) + 1
-    windows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+    windows = labelled.where((order <= bounds[F.col(lang)]) & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).alias("lang"), order.alias("rank"), F.substring(F.col(text), begin, F.lit(WINDOW)).alias("window"))
     chosen = (windows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("rank", "window")))
               .where(F.col("n") <= per_language).select("lang", "n", "window").orderBy("lang", "n").collect())
