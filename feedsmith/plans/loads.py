@@ -10,7 +10,7 @@
 
 Every job validates before it replaces anything, and returns a
 :class:`LoadResult` with the written table read back and the figures it
-reports.
+reports, which it also writes as the one-row table ``target/load_report``.
 """
 
 from __future__ import annotations
@@ -107,6 +107,12 @@ def _write_fact(spark: SparkSession, fact: DataFrame, target: str) -> DataFrame:
     return table_scan(spark, f"{target}/fact")
 
 
+def write_report(spark: SparkSession, metrics: dict, target: str) -> None:
+    """Write a load's figures as the one-row table ``target/load_report``."""
+    row = spark.range(1).select(*[F.lit(count).cast("long").alias(name) for name, count in metrics.items()])
+    replace_table(row, f"{target}/load_report")
+
+
 def write_summaries(spark: SparkSession, fact: DataFrame, target: str) -> dict:
     """Write both distinct-viewer summaries from the written fact table."""
     out = {}
@@ -129,6 +135,7 @@ def reporting_load(spark: SparkSession, feed: DataFrame, target: str,
     fact = _write_fact(spark, numbered, target)
     metrics = feed_time_counts(feed)
     metrics["loaded_rows"] = fact.count()
+    write_report(spark, metrics, target)
     sums = write_summaries(spark, fact, target) if summaries else {}
     return LoadResult(fact, metrics, sums)
 
@@ -143,6 +150,7 @@ def enriched_load(spark: SparkSession, feed: DataFrame, target: str) -> LoadResu
     fact = _write_fact(spark, numbered, target)
     metrics = feed_time_counts(feed)
     metrics["loaded_rows"] = fact.count()
+    write_report(spark, metrics, target)
     return LoadResult(fact, metrics)
 
 
@@ -168,6 +176,7 @@ def basic_load(spark: SparkSession, feed: DataFrame, target: str) -> LoadResult:
         raise ValueError("the feed has no rows")
     fact = _write_fact(spark, basic_fact(feed), target)
     metrics["loaded_rows"] = fact.count()
+    write_report(spark, metrics, target)
     return LoadResult(fact, metrics)
 
 
@@ -192,6 +201,7 @@ def tolerant_load(spark: SparkSession, rows: DataFrame, target: str) -> LoadResu
     metrics = profile.first().asDict()
     fact = _write_fact(spark, tolerant_fact(rows), target)
     metrics["loaded_rows"] = fact.count()
+    write_report(spark, metrics, target)
     return LoadResult(fact, metrics, write_summaries(spark, fact, target))
 
 

@@ -33,6 +33,22 @@ def test_daily_load_replaces_only_its_dates(spark, feed):
     assert again == full
 
 
+def test_daily_load_empties_a_withdrawn_date(spark, feed):
+    target = os.path.join(tempfile.mkdtemp(prefix="feedsmith-daily-"), "fact")
+    full = rows_of_spark(incremental.daily_partition_load(spark, feed, target))
+    gone = min(r["file_date"] for r in incremental.daily_fact(feed).select("file_date").distinct().collect())
+    left = feed.where(~F.col("source_file").contains(gone.isoformat()))
+    found = rows_of_spark(incremental.daily_partition_load(spark, left, target, dates=[gone]))
+    assert found == {row: n for row, n in full.items() if row[0] != gone.isoformat() and row[0] != gone}
+    assert len(found) < len(full)
+
+
+def test_load_writes_its_figures(spark, feed):
+    target = tempfile.mkdtemp(prefix="feedsmith-report-")
+    result = loads.enriched_load(spark, feed, target)
+    assert table_scan(spark, f"{target}/load_report").first().asDict() == result.metrics
+
+
 def test_resume_loads_pending_files_once(spark, sf, feed):
     work = tempfile.mkdtemp(prefix="feedsmith-resume-")
     replace_table(spark.read.parquet(os.path.join(sf, "load_log.parquet")), f"{work}/log")
