@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.llm import jaccard_join, language, quality_rules, secrets
-from feedsmith.llm.jobs import for_long_texts, labelled, read, sequence_pieces
+from feedsmith.llm.jobs import for_long_texts, labelled, packed_pieces, read
 from feedsmith.session import checkpoint_dir, fresh_folder
 
 LEAST_SCORE = 0.4  # of the predicted language; with four languages, 0.25 is a guess
@@ -46,7 +46,7 @@ def secrets_masked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences."""
-    return sequence_pieces(docs)
+    return packed_pieces(docs)
 
 
 STAGES = [

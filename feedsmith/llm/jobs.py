@@ -51,15 +51,16 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack every document into sequences of 2048 tokens: one row per piece."""
-    return sequence_pieces(read(spark, data_dir, "documents"))
+    """Pack every document into sequences of 2048 tokens: one row
+    per piece, with a checksum of its ids."""
+    return packed_pieces(read(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
-def sequence_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies, with a checksum of its ids."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of the documents with their token ids and where each lies."""
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
-        packed = packing.pack_documents(docs, file.read())
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+        return packing.pack_documents(docs, file.read())
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from feedsmith.llm import (fingerprints, jaccard_join, language, packing, personal_data, pieces, quality_rules,
                            secrets, spans, url_filter, warc)
 
@@ -124,6 +125,13 @@ def test_packing_keeps_every_token_in_order(spark, size):
     assert max(filled.values()) <= size
 
 
+def test_packed_corpus_holds_its_tokens(spark):
+    with open(model("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = Tokenizer.from_str(file.read())
+    (row,) = corpus_pipeline.packed(spark, table(spark, [prose(3)]), "").collect()
+    assert np.frombuffer(row.ids, "<u4").tolist() == tokenizer.encode(prose(3), add_special_tokens=False).ids + [1]
+
+
 def test_best_cuts_are_optimal():
     draw = np.random.default_rng(4)
     for _ in range(50):
