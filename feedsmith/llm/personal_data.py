@@ -76,9 +76,8 @@ def find_identifiers(text: Column, known: Column) -> Column:
 def trusted_instances(pairs: DataFrame) -> DataFrame:
     """``instance`` of the unseen identifiers to report.  ``pairs`` holds the
     distinct ``pattern, instance, seed``."""
-    # Patterns without a seed or without anything to discover change nothing.
-    useful = (pairs.groupBy("pattern").agg(F.max("seed").alias("_seeds"), F.min("seed").alias("_all"))
-              .where("_seeds = 1 and _all = 0").select("pattern"))
+    # Patterns with seeds only have nothing to discover.  Those without a seed stay: discovered instances may lead to them.
+    useful = pairs.groupBy("pattern").agg(F.min("seed").alias("_all")).where("_all = 0").select("pattern")
     pairs = pairs.join(useful, "pattern").withColumn("score", F.col("seed").cast("double")).checkpoint()
     for _ in range(ROUNDS):
         patterns = pairs.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + FEW)).alias("trust"))

@@ -189,3 +189,10 @@ def test_context_finds_unseen_identifiers(spark):
     assert [row.w for row in rows[:len(ODD)]] == [""] * len(ODD)
     assert rows[len(ODD)].w == "email:28:46"
     assert [row.w for row in rows[-2:]] == ["context:20:28", ""]
+
+
+def test_discovered_identifiers_lead_to_others(spark):
+    first = [("a b", f"seed{i}", 1) for i in range(200)] + [("a b", f"id{i}", 0) for i in range(40)]
+    second = [("c d", f"id{i}", 0) for i in range(40)] + [("c d", "new", 0), ("e f", "other", 0)]
+    found = personal_data.trusted_instances(spark.createDataFrame(first + second, "pattern string, instance string, seed int"))
+    assert {row.instance for row in found.collect()} == {"new", *(f"id{i}" for i in range(40))}
