@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedsmith.plans import incremental, loads
+from feedsmith.sources.csv_files import read_feed_csv
 from feedsmith.sources.feed import read_feed
 from feedsmith.sources.tables import replace_table, table_scan
 from tests.conftest import rows_of_spark
@@ -43,6 +44,19 @@ def test_daily_load_empties_a_withdrawn_date(spark, feed):
     assert len(found) < len(full)
 
 
+def test_daily_load_of_delivered_files(spark, tmp_path):
+    # Made-up views.
+    header = "Iduser,start watching,Device Id,Province,City,Content Name,Playing Time Millisecond,Content Type,Device Type"
+    for day in (1, 2):
+        folder = tmp_path / "views" / f"2025-06-0{day}"
+        folder.mkdir(parents=True)
+        (folder / "x.csv").write_text(f"{header}\n{day},6/{day}/2025 10:00,d{day},Bali,Kuta,T,10,Movie,Web\n")
+    feed, _ = read_feed_csv(spark, [f"{tmp_path}/views/2025-06-01", f"{tmp_path}/views/2025-06-02"])
+    full = rows_of_spark(incremental.daily_partition_load(spark, feed, f"{tmp_path}/fact"))
+    assert len(full) == 2
+    assert rows_of_spark(incremental.daily_partition_load(spark, feed, f"{tmp_path}/fact", dates=[dt.date(2025, 6, 1)])) == full
+
+
 def test_load_writes_its_figures(spark, feed):
     target = tempfile.mkdtemp(prefix="feedsmith-report-")
     result = loads.enriched_load(spark, feed, target)
