@@ -25,12 +25,18 @@ from feedsmith.llm.spans import SPANS, ordered, replaced, spans
 from feedsmith.session import checkpoint_dir
 from feedsmith.sources.tables import table_exists
 
+KEY_NAME = r"[A-Z ]{0,20}PRIVATE KEY-----"
+KEY_GAP = r"""(?:[\s"'>|*#,+]|\\[nr])*+"""  # between the lines of a key, also one quoted or written as a string
+# A key reaches to its END line; without one, over its headers and lines of base64, of which the last may be short.
+PRIVATE_KEY = (rf"-----BEGIN {KEY_NAME}(?:(?:[^-]++|-(?!----))*+-----END {KEY_NAME}"
+               rf"|(?:{KEY_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+               rf"(?:(?:{KEY_GAP}[A-Za-z0-9+/=]{{16,}}+)++(?:{KEY_GAP}[A-Za-z0-9+/]++=*+(?=\x20*+(?:[\r\n\"'\\]|\z)))?+)?+)")
 # Kind, pattern, the group that must have a least length (0: the match), that length, what any match contains.
 RULES = [
     ("assign", r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)""", 1, 12, r"[:=]"),
     ("access", r"AKIA[A-Z0-9]++", 0, 18, "AKIA"),
     ("hex", r"[0-9a-f]{16,}+", 0, 16, r"[0-9a-f]{16}"),
-    ("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 0, "PRIVATE KEY-----"),
+    ("private_key", PRIVATE_KEY, 0, 0, "PRIVATE KEY-----"),
     ("web_token", r"eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++", 0, 0, r"\.eyJ"),
     ("service_key", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{10,}+)", 0, 0, r"gh[pousr]_|xox[abprs]-"),
 ]

@@ -111,6 +111,17 @@ def test_ledger_scans_new_contents_only(spark, tmp_path):
     assert clean[len(ODD)].text == "[secret]' x" and clean[0].text is None and clean[8].text == ODD[8]
 
 
+def test_private_keys_are_masked_whole(spark):
+    lines = [base64.b64encode(hashlib.sha512(bytes([i])).digest()).decode()[:64] for i in range(4)] + ["Qx7="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    whole, encrypted = "\n".join([begin, *lines, end]), "\n".join([begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", "", *lines])
+    texts = [f"a {whole} b", f"a {encrypted}\nplain words", f"a {whole}\n{whole} b", "a " + "\\n".join([begin, *lines]), f"a {begin} b", f"a {begin}\n" + "x" * 200_000]
+    docs = table(spark, texts)
+    found = docs.select("doc_id", F.sha2("text", 256).alias("blob"), secrets.find_secrets(F.col("text")).alias("spans"))
+    assert [row.text for row in secrets.without_secrets(docs, found).orderBy("doc_id").collect()] == [
+        "a [secret] b", "a [secret]\nplain words", "a [secret]\n[secret] b", "a [secret]", "a [secret] b", "a [secret]"]
+
+
 @pytest.mark.parametrize("size", [64, 2048])
 def test_packing_keeps_every_token_in_order(spark, size):
     with open(model("word_bpe_49k.json"), encoding="utf-8") as file:
