@@ -37,8 +37,8 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|)"
 CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Six to twenty letters, digits, dashes and slashes with a digit early on.
-IDENTIFIER = r"(?<![0-9A-Za-z/-])(?=[A-Za-z/-]{0,6}[0-9])[0-9A-Za-z][0-9A-Za-z/-]{4,18}[0-9A-Za-z](?![0-9A-Za-z/-])"
+# Six to 36 letters, digits, dashes and slashes with a digit early on: the longest IBAN has 34, a UUID 36.
+IDENTIFIER = r"(?<![0-9A-Za-z/-])(?=[A-Za-z/-]{0,6}[0-9])[0-9A-Za-z][0-9A-Za-z/-]{4,34}[0-9A-Za-z](?![0-9A-Za-z/-])"
 ROUNDS = 3
 ACCEPTED = 0.8
 FEW = 3  # instances a pattern needs to count for half

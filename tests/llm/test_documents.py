@@ -202,6 +202,13 @@ def test_context_finds_unseen_identifiers(spark):
     assert [row.w for row in rows[-2:]] == ["context:20:28", ""]
 
 
+def test_context_finds_long_account_numbers(spark):
+    long = ["DE00123456780123456789", "FR0012345678901234567890123", "MT00ABCD" + "1" * 23]
+    texts = [*[f"please write member contact user{i}@mail.example today" for i in range(40)], *[f"your member contact {x} today" for x in long]]
+    rows = personal_data.personal_data(table(spark, texts)).select("doc_id", spans.written(F.col("spans")).alias("w")).orderBy("doc_id").collect()
+    assert [row.w for row in rows[-3:]] == [f"context:20:{20 + len(x)}" for x in long]
+
+
 def test_discovered_identifiers_lead_to_others(spark):
     first = [("a b", f"seed{i}", 1) for i in range(200)] + [("a b", f"id{i}", 0) for i in range(40)]
     second = [("c d", f"id{i}", 0) for i in range(40)] + [("c d", "new", 0), ("e f", "other", 0)]
