@@ -34,9 +34,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that are nearly the same, keep the one with the smallest id."""
-    copies = jaccard_join.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+    """Of documents that are nearly the same, keep the one with the smallest id.
+
+    Documents without an id are named by their text, with numbers above all
+    ids, so they only stay where no other of their group has an id.  Rows that
+    repeat an id with its text are one document."""
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    named = docs.withColumn("_name", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    copies = jaccard_join.near_duplicates(named, doc_id="_name").where("doc_id != component_id").select(F.col("doc_id").alias("_name"))
+    first = named.join(copies.hint("shuffle_hash"), "_name", "left_anti")
+    return first.withColumn("_text", F.xxhash64("text")).dropDuplicates(["_name", "_text"]).select(*docs.columns)
 
 
 def secrets_masked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -143,6 +143,13 @@ def test_packed_corpus_holds_its_tokens(spark):
     assert np.frombuffer(row.ids, "<u4").tolist() == tokenizer.encode(prose(3), add_special_tokens=False).ids + [1]
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(5, prose(1)), (5, prose(1)), (7, prose(1)), (None, prose(1)), (None, prose(2)), (None, prose(2)), (None, prose(2) + " end"), (9, prose(3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert len(kept) == 3 and {(row.doc_id, row.text[:300]) for row in kept} == {(5, prose(1)[:300]), (None, prose(2)[:300]), (9, prose(3)[:300])}
+
+
 def test_best_cuts_are_optimal():
     draw = np.random.default_rng(4)
     for _ in range(50):
