@@ -2,7 +2,9 @@
 
 Host names run words together (``freebets``).  A unigram model splits each
 part of a host or path into the most probable words (Viterbi), with word
-frequencies counted over the html and urls of all pages.  A multinomial naive
+frequencies counted over the running text of all pages.  A page's own host and
+path names do not count there, else a name with many pages would pass for a
+word.  Letters outside any known word stay together as one.  A multinomial naive
 Bayes model then scores the words.  It learns from all pages: those whose host
 holds one of the ``unwanted`` words are its examples of what to block, the
 others of what to allow, so that words which keep such company (``win``,
@@ -35,6 +37,8 @@ UNWANTED = ("adult", "ads", "bets", "casino", "pills", "porn", "spam")
 LEXICON = 50_000
 LONGEST = 20
 COUNTED_AT_ONCE = 300_000
+# Tags, urls and host names.
+NOT_TEXT = r"<[^>]*>|(?<![\w-])[\w-]++(?:://[^\s<]*+|(?:\.[\w-]++)++(?:[/:?#][^\s<]*+)?+)"
 
 
 def host_and_path(url: str | Column) -> tuple[Column, Column]:
@@ -70,16 +74,19 @@ def word_counts(pages: DataFrame, url: str = "url", html: str = "html") -> dict[
 
         found: Counter = Counter()
         for rows in batches:
-            for text in rows.column(0):
-                found.update(word.findall(text.as_py().lower()))
+            for own, text in zip(rows.column(0), rows.column(1)):
+                words = word.findall(text.as_py().lower())
+                found.update(words)
+                for name in set(word.findall(own.as_py().lower())).intersection(words):
+                    found[name] -= words.count(name)
                 if len(found) > COUNTED_AT_ONCE:
                     yield batch(found)
                     found = Counter()
         yield batch(found)
 
-    texts = pages.select(F.concat_ws(" ", url, F.regexp_replace(F.col(html), "<[^>]*>", " ")).alias("text"))
+    texts = pages.select(F.coalesce(url, F.lit("")).alias("own"), F.coalesce(F.regexp_replace(html, NOT_TEXT, " "), F.lit("")).alias("text"))
     checkpoint_dir(pages.sparkSession)
-    counts = (texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = (texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
               .withColumn("step", F.floor(F.log2("n") * 16)).checkpoint())
     words, least = 0, math.inf
     for row in counts.groupBy("step").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():
@@ -107,10 +114,15 @@ class Segmenter(dict):
             cost, i = min(options)
             best.append(cost)
             start.append(i)
-        words, end = [], len(name)
+        words, end, joins = [], len(name), False
         while end:
-            words.append(name[start[end]:end])
-            end = start[end]
+            word = name[start[end]:end]
+            unknown = word not in self.costs
+            if unknown and joins:
+                words[-1] = word + words[-1]
+            else:
+                words.append(word)
+            end, joins = start[end], unknown
         if len(self) >= LEXICON:
             self.clear()
         self[name] = words[::-1]
@@ -151,7 +163,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], unwanted: tuple[s
                page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``page_id, host, path, rule, verdict, odds, words`` per page."""
     host, path = host_and_path(url)
-    split = url_words(pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path")), word_counts(pages, url, html))
+    counts = dict.fromkeys(unwanted, 1) | word_counts(pages, url, html)
+    split = url_words(pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path")), counts)
     before, odds = word_odds(split, unwanted)
     sent = pages.sparkSession.sparkContext.broadcast(odds)
 

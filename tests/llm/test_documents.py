@@ -97,6 +97,14 @@ def test_urls_by_rule_and_by_words(spark):
     assert {row.verdict for row in found[14:]} == {"allow"}
 
 
+def test_hosts_with_many_pages_are_split(spark):
+    rows = [("http://cheappills.org/a", "<p>welcome to cheappills, see www.cheappills.org/b</p>")] * 30 + [("http://river.org/a", "<p>cheap pills river</p>")] * 60
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    found = url_filter.judge_urls(pages, [("net/", "block")]).orderBy("page_id").collect()
+    assert found[0].words == ["cheap", "pills", "org", "a"]
+    assert [row.verdict for row in found] == ["block"] * 30 + ["allow"] * 60
+
+
 def test_ledger_scans_new_contents_only(spark, tmp_path):
     ledger = f"{tmp_path}/ledger"
     docs = table(spark, [*ODD, "password: 'abcdefghijkl' x", "password: 'abcdefghijkl' x", "token: secret: abcdefghijkl", "AKIA" + "Z9" * 8])
