@@ -10,8 +10,8 @@ holds one of the ``unwanted`` words are its examples of what to block, the
 others of what to allow, so that words which keep such company (``win``,
 ``cheap``) count as well.
 
-The lexicon holds the most frequent words, at most ``LEXICON``; other parts are
-spelt in letters, so both models have a bounded size and travel to the tasks.
+Word counts and odds stay Spark tables of any size.  Each distinct name is joined
+to the words among its substrings and split by those alone.
 
 Defined results: a null url, or one without ``://``, has an empty host and
 path and is allowed; repeated rows get the same verdict; extra columns are
@@ -34,7 +34,6 @@ from feedsmith.session import checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 UNWANTED = ("adult", "ads", "bets", "casino", "pills", "porn", "spam")
-LEXICON = 50_000
 LONGEST = 20
 COUNTED_AT_ONCE = 300_000
 # Tags, urls and host names.
@@ -60,12 +59,8 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column
     return F.coalesce(*fits)
 
 
-def word_counts(pages: DataFrame, url: str = "url", html: str = "html") -> dict[str, int]:
-    """The most frequent words of all pages with their counts.
-
-    Words are ranked in steps of a sixteenth of a doubling in frequency, of which
-    there are at most a thousand; the rarest step that still fits into
-    ``LEXICON`` words is the last one taken whole."""
+def word_counts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """``word, n`` of all words in the pages' running text."""
     word = re.compile(rf"[a-z]{{2,{LONGEST}}}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,96 +81,88 @@ def word_counts(pages: DataFrame, url: str = "url", html: str = "html") -> dict[
 
     texts = pages.select(F.coalesce(url, F.lit("")).alias("own"), F.coalesce(F.regexp_replace(html, NOT_TEXT, " "), F.lit("")).alias("text"))
     checkpoint_dir(pages.sparkSession)
-    counts = (texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
-              .withColumn("step", F.floor(F.log2("n") * 16)).checkpoint())
-    words, least = 0, math.inf
-    for row in counts.groupBy("step").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():
-        words += row.words
-        if words > LEXICON:
-            break
-        least = row.step
-    return {row.word: row.n for row in counts.where(F.col("step") >= least).collect()}
-
-
-class Segmenter(dict):
-    """Most probable words of run-together names, by unigram frequency."""
-
-    def __init__(self, counts: dict[str, int]):
-        super().__init__()
-        total = sum(counts.values()) + 1
-        self.costs = {word: math.log(total / n) for word, n in counts.items()}
-        self.unknown = math.log(total) + 10  # a letter outside any known word
-
-    def __missing__(self, name: str) -> list[str]:
-        best, start = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            options = [(best[i] + self.costs.get(name[i:end], self.unknown if i == end - 1 else math.inf), i)
-                       for i in range(max(0, end - LONGEST), end)]
-            cost, i = min(options)
-            best.append(cost)
-            start.append(i)
-        words, end, joins = [], len(name), False
-        while end:
-            word = name[start[end]:end]
-            unknown = word not in self.costs
-            if unknown and joins:
-                words[-1] = word + words[-1]
-            else:
-                words.append(word)
-            end, joins = start[end], unknown
-        if len(self) >= LEXICON:
-            self.clear()
-        self[name] = words[::-1]
-        return self[name]
-
-
-def url_words(pages: DataFrame, counts: dict[str, int], host: str = "host", path: str = "path") -> DataFrame:
-    """Add ``host_words`` and ``path_words``."""
-    sent = pages.sparkSession.sparkContext.broadcast(counts)
-    letters = re.compile("[a-z]+")
-
-    @F.pandas_udf("host_words array<string>, path_words array<string>")
-    def split(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
-        segmenter = Segmenter(sent.value)
-
-        def words(text: str) -> list[str]:
-            return [word for name in letters.findall(text.lower()) for word in segmenter[name]]
-
-        return pd.DataFrame({"host_words": hosts.map(words), "path_words": paths.map(words)})
-
-    return pages.withColumn("_words", split(host, path)).select("*", "_words.*").drop("_words")
-
-
-def word_odds(split: DataFrame, unwanted: tuple[str, ...] = UNWANTED) -> tuple[float, dict[str, float]]:
-    """Naive Bayes model: log odds of blocking before any word, and what each
-    word adds."""
+    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
+
+
+def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
+    """The most probable words of a run-together name, by unigram frequency."""
+    costs = {word: math.log(total / n) for word, n in counts.items()}
+    unknown = math.log(total) + 10  # a letter outside any known word
+    best, start = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        cost, i = min((best[i] + costs.get(name[i:end], unknown if i == end - 1 else math.inf), i)
+                      for i in range(max(0, end - LONGEST), end))
+        best.append(cost)
+        start.append(i)
+    words, end, joins = [], len(name), False
+    while end:
+        word = name[start[end]:end]
+        if word not in costs and joins:
+            words[-1] = word + words[-1]
+        else:
+            words.append(word)
+        end, joins = start[end], word not in costs
+    return words[::-1]
+
+
+def url_words(pages: DataFrame, counts: DataFrame, known: tuple[str, ...] = UNWANTED) -> DataFrame:
+    """Add ``host_words`` and ``path_words`` to pages with ``row, host, path``.
+    The ``known`` words count as seen once where the pages lack them."""
+    total = (counts.agg(F.sum("n")).first()[0] or 0) + len(known) + 1
+
+    @F.pandas_udf("array<string>")
+    def split(names: pd.Series, words: pd.Series, times: pd.Series) -> pd.Series:
+        return pd.Series([segment(name, dict.fromkeys(known, 1) | (dict(zip(w, n)) if w is not None else {}), total)
+                          for name, w, n in zip(names, words, times)], dtype=object)
+
+    def parts(column: str, place: int) -> Column:
+        return F.transform(F.regexp_extract_all(F.lower(column), F.lit("([a-z]+)"), F.lit(0)),
+                           lambda name, at: F.struct(F.lit(place).alias("place"), at.alias("at"), name.alias("name")))
+
+    def substrings(name: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(LONGEST), F.length(name) - i + 1)), lambda size: F.substring(name, i, size)))))
+
+    named = pages.select("row", F.explode(F.concat(parts("host", 0), parts("path", 1))).alias("part")).select("row", "part.*")
+    names = named.select("name").distinct()
+    matches = (names.select("name", F.explode(substrings(F.col("name"))).alias("word")).join(counts, "word")
+               .groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("found")))
+    segmented = names.join(matches, "name", "left").select("name", split("name", "found.word", "found.n").alias("words"))
+    found = named.join(segmented, "name").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "at", "words"))).alias("_parts"))
+
+    def words_of(place: int) -> Column:
+        own = F.filter("_parts", lambda part: part["place"] == place)
+        return F.coalesce(F.flatten(F.transform(own, lambda part: part["words"])), F.array().cast("array<string>"))
+
+    return pages.join(found, "row", "left").select(*pages.columns, words_of(0).alias("host_words"), words_of(1).alias("path_words"))
+
+
+def word_odds(split: DataFrame, unwanted: tuple[str, ...] = UNWANTED) -> tuple[float, DataFrame]:
+    """Naive Bayes model: log odds of blocking before any word, and a table
+    ``word, adds`` of what each word adds."""
     marked = split.select(F.arrays_overlap("host_words", F.array(*map(F.lit, unwanted))).alias("block"),
                           F.concat("host_words", "path_words").alias("words"))
     pages = {row.block: row.n for row in marked.groupBy("block").agg(F.count(F.lit(1)).alias("n")).collect()}
     counts = (marked.select("block", F.explode("words").alias("word")).groupBy("word")
-              .agg(F.count_if("block").alias("blocked"), F.count_if(~F.col("block")).alias("allowed")).collect())
-    blocked, allowed = (sum(row[k] for row in counts) + len(counts) for k in (1, 2))
-    odds = {row.word: math.log((row.blocked + 1) / blocked) - math.log((row.allowed + 1) / allowed) for row in counts}
-    return math.log((pages.get(True, 0) + 1) / (pages.get(False, 0) + 1)), odds
+              .agg(F.count_if("block").alias("blocked"), F.count_if(~F.col("block")).alias("allowed")))
+    blocked, allowed = (n or 1 for n in counts.agg(F.sum(F.col("blocked") + 1), F.sum(F.col("allowed") + 1)).first())
+    adds = F.log((F.col("blocked") + 1) / blocked) - F.log((F.col("allowed") + 1) / allowed)
+    return math.log((pages.get(True, 0) + 1) / (pages.get(False, 0) + 1)), counts.select("word", adds.alias("adds"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], unwanted: tuple[str, ...] = UNWANTED,
                page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``page_id, host, path, rule, verdict, odds, words`` per page."""
     host, path = host_and_path(url)
-    counts = dict.fromkeys(unwanted, 1) | word_counts(pages, url, html)
-    split = url_words(pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path")), counts)
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
+    counts = word_counts(pages, url, html)
+    split = url_words(rows.checkpoint(), counts, unwanted).withColumn("words", F.concat("host_words", "path_words")).checkpoint()
     before, odds = word_odds(split, unwanted)
-    sent = pages.sparkSession.sparkContext.broadcast(odds)
-
-    @F.pandas_udf("double")
-    def score(words: pd.Series) -> pd.Series:
-        known = sent.value
-        return words.map(lambda found: before + sum(known.get(word, 0.0) for word in found)).astype("float64")
-
-    words = F.concat("host_words", "path_words")
-    judged = split.select("page_id", "host", "path", words.alias("words"), score(words).alias("odds"),
-                          rule_for(F.col("host"), F.col("path"), rules).alias("_rule"))
+    added = split.select("row", F.explode("words").alias("word")).join(odds, "word").groupBy("row").agg(F.sum("adds").alias("added"))
+    # Rounded, as sums differ in their last digits with the order of the rows.
+    judged = split.join(added, "row", "left").select(
+        "page_id", "host", "path", "words", F.round(F.lit(before) + F.coalesce("added", F.lit(0.0)), 9).alias("odds"),
+        rule_for(F.col("host"), F.col("path"), rules).alias("_rule"))
     learnt = F.when((F.col("odds") > 0) & (F.col("host") != ""), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("_rule.rule").alias("rule"),
                          F.coalesce("_rule.verdict", learnt).alias("verdict"), "odds", "words")

@@ -105,6 +105,12 @@ def test_hosts_with_many_pages_are_split(spark):
     assert [row.verdict for row in found] == ["block"] * 30 + ["allow"] * 60
 
 
+def test_rare_words_split_hosts_in_large_tables(spark):
+    many = " ".join("q" + "".join(chr(97 + i // 26 ** k % 26) for k in range(4)) for i in range(60_000))
+    pages = spark.createDataFrame([(0, "http://velvetharbour.org/", f"{many} {many} velvet harbour")], "page_id long, url string, html string")
+    assert url_filter.judge_urls(pages, [("net/", "block")]).first().words == ["velvet", "harbour", "org"]
+
+
 def test_ledger_scans_new_contents_only(spark, tmp_path):
     ledger = f"{tmp_path}/ledger"
     docs = table(spark, [*ODD, "password: 'abcdefghijkl' x", "password: 'abcdefghijkl' x", "token: secret: abcdefghijkl", "AKIA" + "Z9" * 8])
