@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.llm import (jaccard_join, language, packing, personal_data, pieces, quality_rules, secrets,
-                           spans, url_filter, warc)
+from feedsmith.llm import (jaccard_join, language, lexical_search, near_vectors, packing, personal_data, pieces,
+                           quality_rules, secrets, spans, url_filter, warc)
 from feedsmith.session import checkpoint_dir, configure, data_path, fresh_folder
 
 
@@ -120,3 +120,13 @@ def count_of(kind: str) -> Column:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share nine tenths of their three-word shingles."""
     return jaccard_join.near_duplicates(read(spark, data_dir, "documents"), words=3, threshold=0.9)
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 documents that match each benchmark item best by words."""
+    return lexical_search.best_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of the same label with a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(read(spark, data_dir, "embeddings"))
