@@ -6,11 +6,11 @@ from feedsmith.functions.numbers import (
 )
 from feedsmith.functions.text import location, null_if_token, title_case
 from feedsmith.functions.times import (
-    TIME_PATTERN, parse_timestamp, parse_timestamp_or_epoch,
+    DAY_FIRST, MONTH_FIRST, parse_timestamp, parse_timestamp_or_epoch,
 )
 
 __all__ = [
-    "TIME_PATTERN", "clamp", "coerce_int", "location", "non_negative_rounded",
+    "DAY_FIRST", "MONTH_FIRST", "clamp", "coerce_int", "location", "non_negative_rounded",
     "null_if_token", "parse_timestamp", "parse_timestamp_or_epoch",
     "round_half_away", "title_case", "to_decimal",
 ]

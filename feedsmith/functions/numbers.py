@@ -35,13 +35,19 @@ def non_negative_rounded(c: Column | str) -> Column:
 
 def coerce_int(c: Column | str, default: int = 0) -> Column:
     """Tolerant rule: a decimal number truncated toward zero, anything else
-    (junk, units, packed records, null) gives ``default``."""
+    (junk, units, packed records, null, numbers beyond the bigint range) gives
+    ``default``."""
     c = _col(c)
-    # Without an exponent the digits before the point are the truncated number.
-    whole = F.when(c.rlike("[eE]"), c.try_cast(FEED_DECIMAL).try_cast("bigint")).otherwise(
-        F.regexp_extract(c, "^[+-]?[0-9]+", 0).try_cast("bigint"))
-    number = F.when(c.rlike(DECIMAL_TEXT), whole)
-    return F.coalesce(number, F.lit(default).cast("bigint"))
+    whole, fraction, power = (F.regexp_extract(c, r"^[+-]?0*([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z", i) for i in (1, 2, 3))
+    # The exponent moves the point; what then stands before it is the truncated number.
+    far = F.when(power.startswith("-"), -1_000_000).otherwise(1_000_000)
+    shift = F.coalesce(power.try_cast("int"), far)
+    point = F.length(whole) + F.when(power == "", 0).when(F.abs(shift) > 1_000_000, far).otherwise(shift)
+    digits = F.concat(whole, fraction)
+    moved = F.when(point <= 0, "0").when((point > 400) & (F.ltrim(digits, F.lit("0")) != ""), None).otherwise(
+        F.rpad(digits, F.least(point, F.lit(400)), "0"))
+    number = F.when(c.startswith("-"), F.concat(F.lit("-"), moved)).otherwise(moved).try_cast("bigint")
+    return F.coalesce(F.when(c.rlike(DECIMAL_TEXT), number), F.lit(default).cast("bigint"))
 
 
 def clamp(c: Column | str, lo=None, hi=None) -> Column:

@@ -18,10 +18,10 @@ from feedsmith.functions import (
 )
 from feedsmith.operators import cleaning, dedup, graph, imputation, packed, quality, summaries
 from feedsmith.operators.keys import dense_ids
-from feedsmith.plans import incremental, loads, reports
+from feedsmith.plans import deliveries, incremental, loads, reports
 from feedsmith.schemas import FEED_COLUMNS, REPORTING_COLUMNS, USER_ID_MAX
 from feedsmith.sources.feed import nullify_feed, read_feed, typed_feed
-from feedsmith.sources.lines import parse_lines
+from feedsmith.sources.lines import over_long, parse_lines
 from feedsmith.sources.tables import replace_table, table_scan
 
 
@@ -258,6 +258,12 @@ def csv_scan_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(_lines(spark, data_dir), "plain")[1]
 
 
+def csv_scan_escaped_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of regular CSV files that give more than nine fields even when
+    backslashes escape."""
+    return over_long(_table(spark, data_dir, "csv_lines"), "escaped")
+
+
 def csv_scan_escaped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines parsed with doubled-quote and backslash escapes."""
     return _escaped_rows(spark, data_dir)
@@ -317,8 +323,32 @@ def tolerant_users_by_content_type(spark: SparkSession, data_dir: str) -> DataFr
     return summaries.users_by_content_type(cleaning.tolerant_clean(_escaped_rows(spark, data_dir)))
 
 
+# ------------------------------------------------------- folders of CSV files
+
+def csv_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job on a folder of delivered CSV files: write the reporting fact
+    table and both summaries; return the fact."""
+    return deliveries.load_files(spark, folder, session.table_path(_spark(spark), "csv_feed")).fact
+
+
+def export_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`csv_feed_load`, for files whose records may span lines and whose
+    dates may be day-first; files that leave this open are set aside."""
+    return deliveries.load_files(spark, folder, session.table_path(_spark(spark), "export_feed"), exports=True).fact
+
+
+def time_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exported file, whether its dates are day-first or month-first."""
+    return deliveries.time_order_report(_table(spark, data_dir, "export_lines"))
+
+
 # ------------------------------------------------------------ delivery reports
 
+def load_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, delivered rows beside the attempts that the load log has."""
+    return reports.load_log_audit(_feed(spark, data_dir), _table(spark, data_dir, "load_log"))
+
+
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, views that started before the day before the file's date."""
     return reports.late_rows_report(_feed(spark, data_dir))
@@ -369,9 +399,9 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned feed into a copy of the stored fact table."""
     spark = _spark(spark)
-    fact_path = f"{session.fresh_folder(spark, 'upsert')}/fact"
-    replace_table(_stored_fact(spark, data_dir), fact_path)
-    return incremental.upsert_latest(spark, incremental.latest_rows(_feed(spark, data_dir)), fact_path)
+    fact = incremental.create_fact(_stored_fact(spark, data_dir), f"{session.fresh_folder(spark, 'upsert')}/fact")
+    incremental.upsert_latest(fact, incremental.latest_rows(_feed(spark, data_dir)))
+    return incremental.fact_rows(fact)
 
 
 def daily_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +419,7 @@ def resume_unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     spark = _spark(spark)
     work = session.fresh_folder(spark, "resume")
     replace_table(_table(spark, data_dir, "load_log"), f"{work}/load_log")
-    replace_table(_stored_fact(spark, data_dir), f"{work}/fact")
+    incremental.create_fact(_stored_fact(spark, data_dir), f"{work}/fact")
     return incremental.resume_unloaded_files(
         spark, _feed(spark, data_dir), f"{work}/load_log", f"{work}/fact", f"{work}/batch")
 

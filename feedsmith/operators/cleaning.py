@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,12 +149,16 @@ def basic_clean(raw: DataFrame) -> DataFrame:
 
 def tolerant_clean(rows: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """Tolerant rules over parsed lines: ids and play times coerced (junk and
-    missing give 0, fractions truncate, no bounds), bad times give the epoch,
-    missing text stays missing, places title-cased."""
+    missing give 0, fractions truncate), bad times give the epoch, missing text
+    stays missing, places title-cased.  Every row is kept, so a number that the
+    table's int columns can't hold counts as junk."""
+    def whole(column: str) -> Column:
+        return F.coalesce(coerce_int(column).try_cast("int"), F.lit(0))
+
     province = title_case("province")
     city = title_case("city")
     return rows.select(
-        coerce_int("iduser").cast("int").alias("user_id"),
+        whole("iduser").alias("user_id"),
         F.col("device_id").alias("session_id"),
         F.col("content_name").alias("event_type"),
         parse_timestamp_or_epoch("start_watching").alias("event_time"),
@@ -163,6 +167,6 @@ def tolerant_clean(rows: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
         province.alias("province"),
         city.alias("city"),
         location(province, city).alias("location"),
-        coerce_int("playing_time_ms").cast("int").alias("play_time_ms"),
+        whole("playing_time_ms").alias("play_time_ms"),
         *keep,
     )

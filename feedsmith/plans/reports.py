@@ -119,3 +119,17 @@ def write_quarantine(feed: DataFrame, quarantine_path: str, passed_path: str) ->
     flagged = feed.withColumn("reason", quarantine_reason())
     replace_table(flagged.where(F.col("reason").isNotNull()), quarantine_path)
     replace_table(flagged.where(F.col("reason").isNull()).drop("reason"), passed_path)
+
+
+def load_log_audit(feed: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Per file, what was delivered beside what the load log says of it: attempts,
+    commits, the last status, and how many rows the last commit reported."""
+    delivered = feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("delivered_rows"))
+    latest, committed = F.struct("started_at", "attempt_id"), F.col("status") == "committed"
+    logged = load_log.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(committed).alias("commits"),
+        F.max_by("status", latest).alias("last_status"),
+        F.max_by(F.struct("rows_read"), F.when(committed, latest))["rows_read"].alias("reported_rows"))
+    return delivered.join(logged, "source_file", "full_outer").na.fill(0, ["delivered_rows", "attempts", "commits"]).select(
+        "source_file", "delivered_rows", "attempts", "commits", "last_status", "reported_rows",
+        (F.col("delivered_rows") - F.col("reported_rows")).alias("row_gap"))

@@ -6,7 +6,8 @@ file: its position inside its split plus the number of lines in the file's
 earlier splits.  The result has the same ``(file_name, line_no, line)`` rows
 as the raw-lines table, so both dialects of :mod:`feedsmith.sources.lines`
 apply, headers bind per file and a file listing its columns in another order
-still loads correctly.  Quoted fields spanning lines are not supported.
+still loads correctly.  :func:`feedsmith.sources.records.join_records` joins
+lines whose quoted fields hold line breaks.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file_name``, ``line_no`` (1-based), ``line`` and ``loaded_at`` (the
     file's modification time) for every line of the CSV files at ``path``.
 
-    Lines are numbered inside each split (a split holds a bounded number of
-    bytes, so the window is bounded too), splits are counted, and each
-    split's offset - the lines in the same file's earlier splits - comes from
-    a table of one row per split, broadcast after its size is checked."""
+    Spark numbers the rows of a task in reading order, so a line's place in its
+    split is its number less that of the split's first line.  That and the lines
+    in the file's earlier splits come from a table of one row per split; the
+    lines themselves are not moved or sorted."""
     paths = [path] if isinstance(path, str) else list(path)
     text = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -33,13 +34,11 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("_seq"))
-    in_block = Window.partitionBy("file_name", "_block").orderBy("_seq")
-    numbered = text.withColumn("_pos", F.row_number().over(in_block))
-    blocks = numbered.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    blocks = text.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return (numbered.join(offsets, ["file_name", "_block"])
-            .select("file_name", (F.col("_before") + F.col("_pos")).cast("long").alias("line_no"),
+    offsets = blocks.select("file_name", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return (text.join(offsets, ["file_name", "_block"])
+            .select("file_name", (F.col("_seq") + F.col("_shift")).cast("long").alias("line_no"),
                     F.regexp_replace("line", "\r$", "").alias("line"), "loaded_at"))
 
 

@@ -2,13 +2,17 @@
 
 Each file's first line is its header; fields of the other lines are bound to
 names through that header, so files that list their columns in another order
-load correctly.  Two dialects are supported:
+load correctly.
 
-* ``plain`` - fields split at commas outside double quotes; a quoted field
-  loses its outer quotes and ``""`` inside it is one quote.  A backslash is an
-  ordinary character.
-* ``escaped`` - as ``plain``, and a backslash makes the next character literal
-  both inside and outside quotes (so ``\\,`` does not split, ``\\"`` is a quote).
+A record's fields are split at commas.  A field that begins with a double quote is
+quoted: commas up to the next lone quote belong to it, and ``""`` is one quote.
+Text between the closing quote and the next comma belongs to the field too, and a
+field that is never closed runs to the end.  Other quotes are ordinary.  Two
+dialects differ in the backslash:
+
+* ``plain`` - it is an ordinary character.
+* ``escaped`` - it makes the next character literal, inside and outside quotes
+  (so ``\\,`` does not split, ``\\"`` is a quote).
 
 Splitting is one ``regexp_extract_all`` per line, so parsing stays inside the
 JVM and scales with the number of lines; headers are one small row per file.
@@ -24,31 +28,26 @@ from feedsmith.schemas import FEED_COLUMNS, HEADER_TO_COLUMN
 
 MAX_FIELDS = len(FEED_COLUMNS)
 
-# One field after a separating comma.  Quoted fields must end at a comma or
-# at the end of the line; anything else is read as unquoted text.  Loops are
-# unrolled so long fields do not deepen the regex engine's recursion.
-_PLAIN_FIELD = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
-_ESCAPED_FIELD = (
-    r',("[^"\\]*(?:(?:\\.|"")[^"\\]*)*"(?=,|$)'
-    r'|[^,\\]*(?:\\.[^,\\]*)*\\?)'
-)
-_QUOTED = r'^"[\s\S]*"$'
+# What stands inside quotes, the closing quote and the text up to the next comma.
+# Nothing that was matched is given back, so long fields cost neither time nor stack.
+_INSIDE = {"plain": r'([^"]*+(?:""[^"]*+)*+)', "escaped": r'([^"\\]*+(?:(?:""|\\[\s\S])[^"\\]*+)*+\\?+)'}
+_OUTSIDE = {"plain": r"[^,]*+", "escaped": r"[^,\\]*+(?:\\[\s\S][^,\\]*+)*+\\?+"}
+_ESCAPE = {"plain": '"(")', "escaped": r'["\\]([\s\S])'}
 
 
 def split_fields(line: Column, dialect: str = "plain") -> Column:
     """Array of the raw field texts of a CSV line (quotes and escapes still in)."""
-    pattern = _ESCAPED_FIELD if dialect == "escaped" else _PLAIN_FIELD
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(pattern), 1)
+    outside = _OUTSIDE[dialect]
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',("{_INSIDE[dialect]}"?+{outside}|{outside})'), 1)
 
 
 def unquote_field(field: Column, dialect: str = "plain") -> Column:
     """Value of one raw field: outer quotes removed and escapes resolved."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    quoted = field.rlike(_QUOTED) & (F.length(field) >= 2)
+    inside = F.regexp_extract(field, f'^"{_INSIDE[dialect]}', 1)
+    rest = F.regexp_replace(field, f'^"{_INSIDE[dialect]}"?+', "")
     if dialect == "escaped":
-        return F.when(quoted, F.regexp_replace(inner, r'[\\"](.)', "$1")).otherwise(
-            F.regexp_replace(field, r"\\(.)", "$1"))
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+        rest = F.regexp_replace(rest, r"\\([\s\S])", "$1")
+    return F.when(field.startswith('"'), F.concat(F.regexp_replace(inside, _ESCAPE[dialect], "$1"), rest)).otherwise(rest)
 
 
 def parse_fields(line: Column, dialect: str = "plain") -> Column:
@@ -72,6 +71,25 @@ def _bind(fields: Column, position: Column) -> Column:
     return null_if_token(value)
 
 
+def parse_all(lines: DataFrame, dialect: str = "plain", keep_positions: bool = False) -> DataFrame:
+    """``file_name``, ``line_no``, ``line``, ``n_fields`` and the nine feed columns
+    of every line but headers and empty ones."""
+    body = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+            .select("file_name", "line_no", "line",
+                    parse_fields(F.col("line"), dialect).alias("_fields")))
+    bound = body.join(header_positions(lines, dialect), "file_name")
+    return bound.select(
+        "file_name", "line_no", "line", F.size("_fields").alias("n_fields"),
+        *[_bind(F.col("_fields"), F.col(f"_pos_{c}")).alias(c) for c in FEED_COLUMNS],
+        *([f"_pos_{c}" for c in FEED_COLUMNS] if keep_positions else []))
+
+
+def over_long(lines: DataFrame, dialect: str = "plain") -> DataFrame:
+    """Lines that give more than nine fields, headers left out."""
+    counted = lines.where("line_no > 1").select("file_name", "line_no", "line", F.size(split_fields(F.col("line"), dialect)).alias("n_fields"))
+    return counted.where(F.col("n_fields") > MAX_FIELDS)
+
+
 def parse_lines(lines: DataFrame, dialect: str = "plain",
                 keep_positions: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse raw lines of feed files into feed rows bound by each file's header.
@@ -83,18 +101,8 @@ def parse_lines(lines: DataFrame, dialect: str = "plain",
     lines give nothing.  ``keep_positions`` also keeps each file's header
     positions (``_pos_<column>``) on the rows.
     """
-    body = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-            .select("file_name", "line_no", "line",
-                    parse_fields(F.col("line"), dialect).alias("_fields")))
-    bound = body.join(header_positions(lines, dialect), "file_name")
-    too_many = F.size("_fields") > MAX_FIELDS
-    rows = bound.where(~too_many).select(
-        "file_name", "line_no",
-        *[_bind(F.col("_fields"), F.col(f"_pos_{c}")).alias(c) for c in FEED_COLUMNS],
-        *([f"_pos_{c}" for c in FEED_COLUMNS] if keep_positions else []))
-    rejected = bound.where(too_many).select(
-        "file_name", "line_no", "line", F.size("_fields").alias("n_fields"))
-    return rows, rejected
+    parsed = parse_all(lines, dialect, keep_positions)
+    return parsed.where(F.col("n_fields") <= MAX_FIELDS).drop("line", "n_fields"), over_long(lines, dialect)
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def test_load_writes_its_figures(spark, feed):
 def test_resume_loads_pending_files_once(spark, sf, feed):
     work = tempfile.mkdtemp(prefix="feedsmith-resume-")
     replace_table(spark.read.parquet(os.path.join(sf, "load_log.parquet")), f"{work}/log")
-    replace_table(spark.read.parquet(os.path.join(sf, "view_fact.parquet")), f"{work}/fact")
+    incremental.create_fact(spark.read.parquet(os.path.join(sf, "view_fact.parquet")), f"{work}/fact")
     log0 = table_scan(spark, f"{work}/log")
     committed0 = {r[0] for r in log0.where("status = 'committed'").select("source_file").collect()}
     pending = {r[0] for r in feed.select("source_file").distinct().collect()} - committed0

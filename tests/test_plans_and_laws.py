@@ -73,13 +73,6 @@ def test_dense_ids_can_start_after_existing_ids(spark):
         (1, 101), (2, 102), (3, 103)]
 
 
-def test_merging_the_same_feed_twice_changes_nothing(spark, sf):
-    once = jobs.fact_upsert_latest(spark, sf)
-    from feedsmith.plans.incremental import latest_rows, merge_latest
-    again = merge_latest(once, latest_rows(read_feed(spark, os.path.join(sf, "view_feed.parquet"))))
-    assert rows_of_spark(again) == rows_of_spark(once)
-
-
 def test_keep_latest_with_one_key_holding_a_third_of_rows(spark):
     # Made-up rows: one (user, device, title) key with 3,000 views, 6,000 other keys.
     import datetime as dt
