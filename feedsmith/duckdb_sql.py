@@ -396,3 +396,99 @@ edges AS (SELECT DISTINCT user_id AS u, session_id AS d FROM clean WHERE user_id
 pairs AS (SELECT DISTINCT e1.u AS a, e2.u AS b FROM edges e1 JOIN edges e2 ON e1.d = e2.d),
 reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a)
 SELECT a AS user_id, min(b) AS cluster_id, count(DISTINCT b) AS cluster_size FROM reach GROUP BY a"""
+
+# ------------------------------------------------- history and viewing behaviour
+
+_KEY = "user_id, session_id, event_type"
+_LATEST_ORDER = f"event_time DESC NULLS FIRST, {_REST_ORDER}"
+_CLEAN_LOADED = _CLEAN.replace("FROM typed", ", loaded_at FROM typed")
+
+FACT_HISTORY_SQL = f"""WITH typed AS ({_TYPED}), clean AS ({_CLEAN_LOADED}),
+placed AS (SELECT DISTINCT *, dense_rank() OVER (PARTITION BY {_KEY} ORDER BY {_LATEST_ORDER}) AS place FROM clean),
+best AS (SELECT * FROM placed QUALIFY row_number() OVER (PARTITION BY {_KEY}, loaded_at ORDER BY place) = 1),
+kept AS (SELECT * FROM best QUALIFY place < coalesce(min(place) OVER (PARTITION BY {_KEY} ORDER BY loaded_at
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), place + 1))
+SELECT {_COLS}, loaded_at AS valid_from, lead(loaded_at) OVER (PARTITION BY {_KEY} ORDER BY loaded_at) AS valid_to FROM kept"""
+
+USERS_BY_PROVINCE_TREND_SQL = f"""WITH typed AS ({_TYPED}), clean AS ({_CLEAN_LOADED}),
+dates AS (SELECT DISTINCT CAST(loaded_at AS DATE) AS as_of FROM clean),
+fact AS (SELECT * FROM dates JOIN clean ON CAST(loaded_at AS DATE) <= as_of
+  QUALIFY row_number() OVER (PARTITION BY as_of, {_KEY} ORDER BY {_LATEST_ORDER}) = 1)
+SELECT as_of, province, count(DISTINCT user_id) AS user_count FROM fact GROUP BY as_of, province"""
+
+FACT_VERSION_RETENTION_SQL = f"""WITH typed AS ({_TYPED_WITH_DATE}), clean AS ({_CLEAN.replace("FROM typed", ", file_date FROM typed")}),
+loads AS (SELECT month, row_number() OVER (ORDER BY month) AS version
+  FROM (SELECT DISTINCT date_trunc('month', file_date) AS month FROM clean WHERE file_date IS NOT NULL)),
+stored AS (SELECT * FROM loads ORDER BY version DESC LIMIT 3),
+fact AS (SELECT * FROM stored JOIN clean ON date_trunc('month', file_date) <= month
+  QUALIFY row_number() OVER (PARTITION BY version, {_KEY} ORDER BY {_LATEST_ORDER}) = 1)
+SELECT version, CAST(month AS DATE) AS month, count(*) AS rows, count(DISTINCT user_id) AS viewers FROM fact GROUP BY ALL"""
+
+_VALUES = [c for c in ("event_time", "content_type", "device_type", "province", "city", "location", "play_time_ms")]
+
+FACT_RECONCILIATION_SQL = f"""{_LATEST},
+stored AS (SELECT {_KEY}, count(*) AS n, {", ".join(f"min({c}) AS {c}" for c in _VALUES)} FROM view_fact GROUP BY {_KEY}),
+both_sides AS (SELECT coalesce(s.user_id, f.user_id) AS user_id, coalesce(s.session_id, f.session_id) AS session_id,
+  coalesce(s.event_type, f.event_type) AS event_type, coalesce(s.n, 0) AS stored_rows, CAST(f.user_id IS NOT NULL AS BIGINT) AS fresh_rows,
+  concat_ws(',', {", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM f.{c} THEN '{c}' END" for c in _VALUES)}) AS changed
+  FROM stored s FULL OUTER JOIN latest f ON s.user_id = f.user_id AND s.session_id = f.session_id AND s.event_type = f.event_type)
+SELECT {_KEY}, stored_rows, fresh_rows, CASE WHEN stored_rows = 1 AND fresh_rows = 1 THEN changed END AS changed_columns
+FROM both_sides WHERE NOT (stored_rows = 1 AND fresh_rows = 1 AND changed = '')"""
+
+RELATED_TITLES_SQL = f"""WITH typed AS ({_TYPED}), clean AS ({_CLEAN}),
+watched AS (SELECT DISTINCT user_id, event_type FROM clean WHERE user_id <> 0 AND event_type <> 'unknown'),
+sizes AS (SELECT event_type, count(*) AS n FROM watched GROUP BY event_type),
+pairs AS (SELECT a.event_type, b.event_type AS related_title, count(*) AS shared_viewers
+  FROM watched a JOIN watched b ON a.user_id = b.user_id AND a.event_type <> b.event_type GROUP BY ALL),
+scored AS (SELECT p.*, shared_viewers / (s.n + r.n - shared_viewers) AS similarity
+  FROM pairs p JOIN sizes s ON p.event_type = s.event_type JOIN sizes r ON p.related_title = r.event_type)
+SELECT event_type, related_title, row_number() OVER (PARTITION BY event_type ORDER BY similarity DESC, related_title) AS rank,
+  shared_viewers, similarity FROM scored QUALIFY rank <= 10"""
+
+_PLAYED = "event_time AS s, event_time + to_milliseconds(play_time_ms) AS e"
+
+VIEWING_SESSIONS_SQL = f"""WITH typed AS ({_TYPED}), clean AS ({_CLEAN}),
+views AS (SELECT DISTINCT *, {_PLAYED} FROM clean WHERE user_id <> 0 AND event_time IS NOT NULL),
+ended AS (SELECT *, max(e) OVER (PARTITION BY user_id ORDER BY s
+  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS before FROM views),
+opened AS (SELECT *, max(CASE WHEN before IS NULL OR s > before + INTERVAL 30 MINUTE THEN s END)
+  OVER (PARTITION BY user_id ORDER BY s) AS session_start FROM ended)
+SELECT user_id, session_start, max(e) AS session_end, count(*) AS views, count(DISTINCT event_type) AS titles,
+  count(DISTINCT session_id) AS devices FROM opened GROUP BY user_id, session_start"""
+
+SIMULTANEOUS_DEVICES_SQL = f"""WITH typed AS ({_TYPED}), clean AS ({_CLEAN}),
+views AS (SELECT DISTINCT user_id, session_id, {_PLAYED} FROM clean
+  WHERE user_id <> 0 AND session_id <> 'unknown' AND event_time IS NOT NULL AND play_time_ms > 0),
+moments AS (SELECT user_id, s AS m FROM views UNION SELECT user_id, e FROM views),
+spans AS (SELECT user_id, m, lead(m) OVER (PARTITION BY user_id ORDER BY m) AS until FROM moments),
+active AS (SELECT p.user_id, m, until, count(DISTINCT session_id) AS n FROM spans p
+  JOIN views v ON p.user_id = v.user_id AND s <= m AND m < e GROUP BY ALL)
+SELECT user_id, max(n) AS peak_devices, arg_max(m, (n, -epoch_ms(m))) AS peak_start,
+  sum(epoch_ms(until) - epoch_ms(m)) FILTER (n > 1) AS shared_ms FROM active GROUP BY user_id HAVING max(n) > 1"""
+
+PEAK_CONCURRENT_VIEWS_SQL = f"""WITH typed AS ({_TYPED}), clean AS ({_CLEAN}),
+views AS (SELECT DISTINCT *, {_PLAYED} FROM clean WHERE event_time IS NOT NULL AND play_time_ms > 0),
+days AS (SELECT CAST(unnest(range(date_trunc('day', s), e, INTERVAL 1 DAY)) AS DATE) AS view_date, s, e FROM views),
+cut AS (SELECT view_date, greatest(s, CAST(view_date AS TIMESTAMP)) AS s, least(e, CAST(view_date + 1 AS TIMESTAMP)) AS e FROM days),
+counted AS (SELECT a.view_date, a.s, count(*) AS n FROM (SELECT DISTINCT view_date, s FROM cut) a
+  JOIN cut b ON a.view_date = b.view_date AND b.s <= a.s AND a.s < b.e GROUP BY ALL)
+SELECT view_date, max(n) AS peak_views, arg_max(s, (n, -epoch_ms(s))) AS peak_time, any_value(played_ms) AS played_ms
+FROM counted JOIN (SELECT view_date, sum(epoch_ms(e) - epoch_ms(s)) AS played_ms FROM cut GROUP BY view_date) USING (view_date) GROUP BY view_date"""
+
+DEVICE_TYPE_IMPUTATION_SQL = f"""WITH typed AS ({_TYPED}),
+usual AS (SELECT session_id, device_type AS usual FROM typed WHERE session_id IS NOT NULL AND device_type IS NOT NULL
+  GROUP BY session_id, device_type QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY count(*) DESC, device_type) = 1)
+SELECT typed.* REPLACE (coalesce(device_type, usual) AS device_type) FROM typed LEFT JOIN usual USING (session_id)"""
+
+LOAD_LOG_AUDIT_SQL = """WITH delivered AS (SELECT source_file, count(*) AS n FROM view_feed GROUP BY source_file),
+logged AS (SELECT source_file, count(*) AS attempts, count(*) FILTER (status = 'committed') AS commits,
+  last(status ORDER BY started_at, attempt_id) AS last_status FROM load_log GROUP BY source_file),
+committed AS (SELECT source_file, rows_read FROM load_log WHERE status = 'committed'
+  QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY started_at DESC, attempt_id DESC) = 1)
+SELECT source_file, coalesce(n, 0) AS delivered_rows, coalesce(attempts, 0) AS attempts, coalesce(commits, 0) AS commits, last_status,
+  rows_read AS reported_rows, coalesce(n, 0) - rows_read AS row_gap
+FROM delivered FULL OUTER JOIN logged USING (source_file) LEFT JOIN committed USING (source_file)"""
+
+CSV_SCAN_ESCAPED_REJECTS_SQL = r"""SELECT file_name, line_no, line, CAST(len(regexp_extract_all(',' || line,
+  ',(?:"(?:[^"\\]|\\.|"")*"?(?:[^,\\]|\\.)*|(?:[^,\\]|\\.)*)')) AS INTEGER) AS n_fields
+FROM csv_lines WHERE line_no > 1 AND n_fields > 9"""

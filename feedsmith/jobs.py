@@ -16,9 +16,9 @@ from feedsmith import session
 from feedsmith.functions import (
     clamp, coerce_int, location, parse_timestamp, parse_timestamp_or_epoch, title_case,
 )
-from feedsmith.operators import cleaning, dedup, graph, imputation, packed, quality, summaries
+from feedsmith.operators import cleaning, dedup, graph, imputation, packed, quality, summaries, titles
 from feedsmith.operators.keys import dense_ids
-from feedsmith.plans import deliveries, incremental, loads, reports
+from feedsmith.plans import deliveries, history, incremental, loads, reconcile, reports, viewing
 from feedsmith.schemas import FEED_COLUMNS, REPORTING_COLUMNS, USER_ID_MAX
 from feedsmith.sources.feed import nullify_feed, read_feed, typed_feed
 from feedsmith.sources.lines import over_long, parse_lines
@@ -424,8 +424,58 @@ def resume_unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _feed(spark, data_dir), f"{work}/load_log", f"{work}/fact", f"{work}/batch")
 
 
+def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose stored fact row is not what a fresh load of the feed gives."""
+    session.checkpoint_dir(_spark(spark))
+    return reconcile.fact_differences(_stored_fact(spark, data_dir), _latest(spark, data_dir).checkpoint())
+
+
+def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row the fact table ever held as files arrived, and when."""
+    return history.fact_history(_feed(spark, data_dir))
+
+
+def users_by_province_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct viewers per province as of each date on which files arrived."""
+    return history.users_by_province_trend(_feed(spark, data_dir))
+
+
+def fact_version_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one version of the fact table per month of files, keep the newest
+    three, and report these as stored."""
+    spark = _spark(spark)
+    return history.publish_monthly(spark, _feed(spark, data_dir), f"{session.fresh_folder(spark, 'published')}/fact")
+
+
+# ------------------------------------------------------------ viewing behaviour
+
+def related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each title the ten others whose viewers overlap most with its own."""
+    return titles.related_titles(_clean(spark, data_dir).where("user_id != 0 and event_type != 'unknown'"))
+
+
+def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each viewer's sessions of continuous watching."""
+    return viewing.viewing_sessions(_clean(spark, data_dir))
+
+
+def simultaneous_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that play on several devices at the same time."""
+    return viewing.simultaneous_devices(_clean(spark, data_dir))
+
+
+def peak_concurrent_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the most views that played at the same time."""
+    return viewing.peak_concurrent_views(_clean(spark, data_dir))
+
+
 # ------------------------------------------------------------ graph and model
 
+def device_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed feed with missing device types filled from the same device."""
+    return imputation.fill_device_types(typed_feed(_feed(spark, data_dir)))
+
+
 def shared_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewers linked through shared devices: smallest user and size of each group."""
     clean = _clean(spark, data_dir)

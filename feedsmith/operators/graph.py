@@ -20,20 +20,20 @@ from pyspark.sql import functions as F
 from feedsmith.session import checkpoint_dir
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Join an aggregate of ``rows`` back to them.  The second join column makes
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate of ``rows``, one row per ``key``, back to them.  The second join column makes
     Spark shuffle both sides anew for the join, which lets adaptive execution
     split a key with very many rows; it could not split the aggregate's own
     partitions."""
     both = F.xxhash64(key)
-    return rows.withColumn("_hash", both).join(table.withColumn("_hash", both), [key, "_hash"]).drop("_hash")
+    return rows.withColumn("_hash", both).join(table.withColumn("_hash", both), [key, "_hash"], how).drop("_hash")
 
 
 def star_edges(rows: DataFrame, member: str, group: str) -> DataFrame:
     """Edges ``(a, b)``, ``a > b``, from each member to the smallest member of
     each of its groups."""
     smallest = rows.groupBy(group).agg(F.min(member).alias("b"), F.max(member).alias("_last")).where("b < _last")
-    return (_look_up(rows, smallest.drop("_last"), group)
+    return (look_up(rows, smallest.drop("_last"), group)
             .select(F.col(member).alias("a"), "b").where("a > b").distinct())
 
 
@@ -42,10 +42,10 @@ def _relink(edges: DataFrame, larger: bool) -> DataFrame:
     if larger:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        linked = _look_up(both, smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        linked = look_up(both, smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
         smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-        linked = (_look_up(edges, smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        linked = (look_up(edges, smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                   .unionByName(smallest.withColumnRenamed("m", "b")))
     return linked.where("a > b").distinct()
 

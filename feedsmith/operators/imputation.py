@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsmith.operators.graph import look_up
 
 
 def canonical_type(c: Column | str) -> Column:
@@ -59,3 +60,14 @@ def predict(model: dict[str, DataFrame], rows: DataFrame, title: str = "event_ty
             .withColumn("basis", F.when(t.isNotNull(), F.lit("title"))
                         .when(d.isNotNull(), F.lit("device_type")).otherwise(F.lit("overall")))
             .select(*rows.columns, "predicted_content_type", "basis"))
+
+
+def fill_device_types(typed: DataFrame) -> DataFrame:
+    """Fill missing device types with the one that most rows of the same device have,
+    ties by the smallest.  A type that is present never changes."""
+    counts = typed.where("session_id is not null and device_type is not null").groupBy("session_id", "device_type").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.groupBy("session_id").agg(F.min_by("device_type", F.struct(-F.col("n"), "device_type")).alias("usual"))
+    # Only rows that lack a type are joined.
+    open_rows = typed.where("device_type is null and session_id is not null")
+    filled = look_up(open_rows, usual, "session_id", "left").withColumn("device_type", F.col("usual"))
+    return typed.where("device_type is not null or session_id is null").unionByName(filled.select(*typed.columns))

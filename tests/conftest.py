@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["view_feed", "feed_lines", "view_fact", "load_log"]
+TABLES = ["view_feed", "feed_lines", "csv_lines", "view_fact", "load_log"]
 
 
 @pytest.fixture(scope="session")

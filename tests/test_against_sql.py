@@ -63,6 +63,17 @@ CASES = {
     "tolerant_users_by_province": (jobs.tolerant_users_by_province, sql.TOLERANT_USERS_BY_PROVINCE_SQL),
     "tolerant_users_by_content_type": (jobs.tolerant_users_by_content_type, sql.TOLERANT_USERS_BY_CONTENT_TYPE_SQL),
     "shared_device_clusters": (jobs.shared_device_clusters, sql.SHARED_DEVICE_CLUSTERS_SQL),
+    "fact_history": (jobs.fact_history, sql.FACT_HISTORY_SQL),
+    "users_by_province_trend": (jobs.users_by_province_trend, sql.USERS_BY_PROVINCE_TREND_SQL),
+    "fact_version_retention": (jobs.fact_version_retention, sql.FACT_VERSION_RETENTION_SQL),
+    "fact_reconciliation": (jobs.fact_reconciliation, sql.FACT_RECONCILIATION_SQL),
+    "related_titles": (jobs.related_titles, sql.RELATED_TITLES_SQL),
+    "viewing_sessions": (jobs.viewing_sessions, sql.VIEWING_SESSIONS_SQL),
+    "simultaneous_devices": (jobs.simultaneous_devices, sql.SIMULTANEOUS_DEVICES_SQL),
+    "peak_concurrent_views": (jobs.peak_concurrent_views, sql.PEAK_CONCURRENT_VIEWS_SQL),
+    "device_type_imputation": (jobs.device_type_imputation, sql.DEVICE_TYPE_IMPUTATION_SQL),
+    "load_log_audit": (jobs.load_log_audit, sql.LOAD_LOG_AUDIT_SQL),
+    "csv_scan_escaped_rejects": (jobs.csv_scan_escaped_rejects, sql.CSV_SCAN_ESCAPED_REJECTS_SQL),
 }
 
 
