@@ -10,7 +10,7 @@ instances form a graph over all documents, scored in turn:
 * an instance scores one when it is a seed, else the chance that not all of
   its patterns are wrong.
 
-After ``ROUNDS`` rounds the instances that score ``ACCEPTED`` or more are
+Once no score rises any more, the instances that score ``ACCEPTED`` or more are
 reported wherever they occur, as kind ``context``.
 
 Only texts with digits or an ``@`` are searched, only distinct pattern-instance
@@ -39,7 +39,7 @@ CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # Six to 36 letters, digits, dashes and slashes with a digit early on: the longest IBAN has 34, a UUID 36.
 IDENTIFIER = r"(?<![0-9A-Za-z/-])(?=[A-Za-z/-]{0,6}[0-9])[0-9A-Za-z][0-9A-Za-z/-]{4,34}[0-9A-Za-z](?![0-9A-Za-z/-])"
-ROUNDS = 3
+STILL = 0.01       # scores that rise by less have settled
 ACCEPTED = 0.8
 FEW = 3  # instances a pattern needs to count for half
 
@@ -79,12 +79,15 @@ def trusted_instances(pairs: DataFrame) -> DataFrame:
     # Patterns with seeds only have nothing to discover.  Those without a seed stay: discovered instances may lead to them.
     useful = pairs.groupBy("pattern").agg(F.min("seed").alias("_all")).where("_all = 0").select("pattern")
     pairs = pairs.join(useful, "pattern").withColumn("score", F.col("seed").cast("double")).checkpoint()
-    for _ in range(ROUNDS):
+    risen = 1.0
+    while risen > STILL:  # scores only rise, and stay under 1
         patterns = pairs.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + FEW)).alias("trust"))
         instances = (pairs.join(patterns, "pattern").groupBy("instance")
                      .agg((1 - F.exp(F.sum(F.log1p(-F.col("trust"))))).alias("found")))
         pairs = (pairs.join(instances, "instance")
-                 .select("pattern", "instance", "seed", F.greatest(F.col("seed").cast("double"), "found").alias("score")).checkpoint())
+                 .select("pattern", "instance", "seed", F.greatest("score", "found").alias("score"), F.col("score").alias("before")).checkpoint())
+        risen = pairs.agg(F.max(F.col("score") - F.col("before"))).first()[0] or 0
+        pairs = pairs.drop("before")
     return pairs.where((F.col("seed") == 0) & (F.col("score") >= ACCEPTED)).select("instance").distinct()
 
 

@@ -42,6 +42,7 @@ RULES = [
 ]
 KINDS = [rule[0] for rule in RULES]
 MARK = "[secret]"
+LEDGER = f"blob string, spans {SPANS}, rule_version string"
 
 
 def rule_version(rules: list[tuple] = RULES) -> str:
@@ -67,14 +68,14 @@ def scan_documents(docs: DataFrame, ledger: str, rules: list[tuple] = RULES, doc
     versions = contents.select("doc_id", "blob").checkpoint()
     unseen = versions.groupBy("blob").agg(F.min("doc_id").alias("holder"))
     if table_exists(spark, ledger):
-        seen = spark.read.parquet(ledger).where(F.col("rule_version") == version)
+        seen = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rule_version") == version)
         unseen = unseen.join(seen.select("blob"), "blob", "left_anti")
     holds = (contents["blob"] == unseen["blob"]) & contents["doc_id"].eqNullSafe(unseen["holder"])
     scanned = contents.join(unseen.hint("shuffle_hash"), holds, "left_semi").select("blob", find_secrets(F.col("text"), rules).alias("spans"))
     # Rows may repeat an id with its text.
     (scanned.groupBy("blob").agg(F.first("spans").alias("spans")).withColumn("rule_version", F.lit(version))
      .write.mode("append").partitionBy("rule_version").parquet(ledger))
-    findings = spark.read.schema(f"blob string, spans {SPANS}, rule_version string").parquet(ledger)
+    findings = spark.read.schema(LEDGER).parquet(ledger)
     found = findings.where((F.col("rule_version") == version) & (F.size("spans") > 0)).select("blob", "spans")
     return versions.join(found, "blob", "left").select("doc_id", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
@@ -82,7 +83,10 @@ def scan_documents(docs: DataFrame, ledger: str, rules: list[tuple] = RULES, doc
 def without_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents with every secret replaced by a mark."""
     found = findings.where(F.size("spans") > 0).select("blob", "spans").dropDuplicates(["blob"])
-    marked = docs.withColumn("_blob", F.sha2("text", 256)).join(found.hint("shuffle_hash"), F.col("_blob") == F.col("blob"), "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(replaced(F.col("text"), F.col("spans"), MARK))
-    return marked.select(*[text.alias("text") if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars" else F.col(c)
-                           for c in docs.columns])
+    # The documents' own columns stay apart from those of the findings.
+    rows = docs.select(F.struct("*").alias("doc"), F.sha2("text", 256).alias("blob"))
+    body = F.col("doc.text")
+    text = F.when(F.col("spans").isNull(), body).otherwise(replaced(body, F.col("spans"), MARK))
+    return rows.join(found.hint("shuffle_hash"), "blob", "left").withColumn("masked", text).select(*[
+        F.col("masked").alias(c) if c == "text" else F.length("masked").cast("long").alias(c) if c == "n_chars" else F.col("doc")[c].alias(c)
+        for c in docs.columns])
