@@ -20,17 +20,23 @@ LEAST_SCORE = 0.4  # of the predicted language; with four languages, 0.25 is a g
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those in no learnt language."""
     for_long_texts(spark)
-    judged = language.predict_languages(docs, language.train_network(docs))
-    return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    # Kept in one column, the documents' own columns can't clash with the judgement's.
+    rows = docs.select("text", F.struct("*").alias("doc"))
+    judged = language.predict_languages(rows, language.train_network(docs))
+    return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that a rule learnt from the labelled ones rejects."""
+    """Drop documents that a rule learnt from the labelled ones rejects.
+
+    Each is judged by its own text, whether or not it has an id of its own.  Short
+    or repetitive texts aren't dropped for that alone, only if a rule covers them."""
     checkpoint_dir(spark)
-    described = quality_rules.text_statistics(docs.select("doc_id", "text")).drop("text").checkpoint()
+    content = F.array(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
+    described = quality_rules.text_statistics(docs.select("doc_id", "text", content.alias("content"))).drop("text").checkpoint()
     rules = quality_rules.learn_rules(*labelled(spark, data_dir, described))
-    rejected = described.where(~quality_rules.verdict(rules)).select("doc_id")
-    return docs.join(rejected.hint("shuffle_hash"), "doc_id", "left_anti")
+    rejected = described.where(~quality_rules.verdict(rules)).select(F.col("content").alias("_content")).distinct()
+    return docs.join(rejected.hint("shuffle_hash"), content == F.col("_content"), "left_anti")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
