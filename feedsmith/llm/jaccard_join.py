@@ -10,6 +10,10 @@ threshold; the result is each document's connected component.
    that of two different shingles having the same 64-bit hash in a large corpus.
 3. A cluster is cut by set size into bands, so that only neighbouring bands can
    link, and each band into blocks of bounded size.  A tile is a pair of blocks.
+   First every block meets one block of its own and of each neighbouring band.  In a
+   group of near copies, that links nearly all.  Then only sets outside the
+   cluster's largest component meet all blocks, so that the copies of sets sent to
+   tiles grow with the cluster and not with its square.
 4. Inside a tile each set has a hashed bitmap.  The bits one set has and the
    other lacks bound their overlap from above; only pairs that pass are
    intersected exactly.  A set already linked to the component being grown is
@@ -27,12 +31,13 @@ gives no rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.llm.words import MIX, hashed
@@ -132,23 +137,55 @@ def link_tile(ids: np.ndarray, sets: list[np.ndarray], threshold: float) -> list
 
 
 def tiles_of(clusters: DataFrame, threshold: float) -> DataFrame:
-    """``doc_id, text_hash, tile``: each class with every tile it belongs to."""
-    banded = clusters.withColumn("band", F.floor(F.log("n_shingles") / -math.log(threshold * 0.999)))
-    blocks = banded.groupBy("cluster", "band").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    around = (blocks.select("cluster", F.explode(F.array(*[F.struct((F.col("band") + i).alias("band"), F.lit(-i).alias("step"), "blocks")
-                                                          for i in (-1, 0, 1)])).alias("n")).select("cluster", "n.*")
-              .groupBy("cluster", "band").agg(*[F.coalesce(F.max(F.when(F.col("step") == i, F.col("blocks"))), F.lit(0)).alias(name)
-                                                for i, name in ((-1, "below"), (0, "same"), (1, "above"))]))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("same"))
+    """``doc_id, text_hash, tile``: each class with every tile it belongs to.
 
-    def pairs(count: str, key) -> F.Column:
-        return F.when(F.col(count) > 0, F.transform(F.sequence(F.lit(0), F.col(count) - 1), key)).otherwise(F.array())
+    A band's blocks are open or settled, and two settled ones share no tile.  Where
+    ``clusters`` has no column ``settled``, all blocks of a band but the first are."""
+    banded = clusters.withColumn("band", F.floor(F.log("n_shingles") / -math.log(threshold * 0.999)))
+    given = "settled" in clusters.columns
+
+    def blocks(rows: Column) -> Column:
+        return F.coalesce(F.ceil(F.sum(F.when(rows, F.col("n_shingles"))) / BLOCK_SHINGLES), F.lit(0))
+
+    open_blocks = blocks(~F.col("settled")) if given else F.lit(1).cast("long")
+    counts = banded.groupBy("cluster", "band").agg(
+        open_blocks.alias("open"), (open_blocks + blocks(F.col("settled")) if given else blocks(F.lit(True))).alias("every"))
+    near = counts.select("cluster", F.explode(F.array(*[
+        F.struct((F.col("band") + i).alias("band"), F.lit(-i).alias("step"), "open", "every") for i in (-1, 0, 1)])).alias("n")).select("cluster", "n.*")
+    around = near.groupBy("cluster", "band").agg(*[
+        F.coalesce(F.max(F.when(F.col("step") == i, F.col(kind))), F.lit(0)).alias(f"{name}_{kind}")
+        for i, name in ((-1, "below"), (0, "same"), (1, "above")) for kind in ("open", "every")])
+    # With a column more than the aggregate was dealt by, a crowded cluster can be split.
+    again = F.xxhash64("cluster", "band")
+    placed = banded.withColumn("again", again).join(around.withColumn("again", again), ["cluster", "band", "again"])
+    number, rest = F.xxhash64("doc_id"), F.col("same_every") - F.col("same_open")
+    own = F.pmod(number, "same_every")
+    if given:
+        own = F.when(F.col("settled"), F.col("same_open") + F.pmod(number, F.greatest(rest, F.lit(1)))).otherwise(
+            F.pmod(number, F.greatest("same_open", F.lit(1))))
+    own = own.cast("long")
+
+    def pairs(band: str, key: Callable[[Column], Column]) -> Column:
+        count = F.when(own < F.col("same_open"), F.col(f"{band}_every")).otherwise(F.col(f"{band}_open"))
+        return F.when(count > 0, F.transform(F.sequence(F.lit(0).cast("long"), count - 1), key)).otherwise(F.array())
 
     tile = F.concat(
         pairs("same", lambda i: F.xxhash64("cluster", "band", F.lit(0), F.least(i, own), F.greatest(i, own))),
         pairs("above", lambda i: F.xxhash64("cluster", "band", F.lit(1), own, i)),
         pairs("below", lambda i: F.xxhash64("cluster", F.col("band") - 1, F.lit(1), i, own)))
-    return banded.join(around, ["cluster", "band"]).select("doc_id", "text_hash", F.explode(tile).alias("tile"))
+    return placed.select("doc_id", "text_hash", F.explode(tile).alias("tile"))
+
+
+def unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of clusters of several blocks that are not one component yet;
+    ``settled`` tells those of a cluster's largest component."""
+    labelled = members.join(found.withColumnsRenamed({"a": "doc_id", "b": "label"}), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    parts = labelled.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    largest = (parts.groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"))
+               .where((F.col("parts") > 1) & (F.col("size") > BLOCK_SHINGLES)).select("cluster", "largest"))
+    again = F.xxhash64("cluster")
+    return (labelled.withColumn("again", again).join(largest.withColumn("again", again), ["cluster", "again"])
+            .withColumn("settled", F.col("label") == F.col("largest")).select(*members.columns, "settled"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8,
@@ -173,12 +210,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8,
         edges = link_tile(ids, [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()], threshold)
         return pa.table({"a": pa.array([e[0] for e in edges], pa.int64()), "b": pa.array([e[1] for e in edges], pa.int64())})
 
-    compared = (docs.withColumn("text_hash", F.xxhash64("text"))
-                .join(members.select("doc_id", "text_hash").hint("shuffle_hash"), ["doc_id", "text_hash"])
-                .select("doc_id", "text_hash", sets("text").alias("shingles")))
-    tiled = compared.join(tiles_of(members, threshold), ["doc_id", "text_hash"]).select("tile", "doc_id", "shingles")
-    links = tiled.groupBy("tile").applyInArrow(link, "a long, b long").where("a > b").distinct()
-    found = components(links).withColumnsRenamed({"a": "doc_id", "b": "component_id"})
+    def links(rows: DataFrame) -> DataFrame:
+        compared = (docs.withColumn("text_hash", F.xxhash64("text"))
+                    .join(rows.select("doc_id", "text_hash").hint("shuffle_hash"), ["doc_id", "text_hash"])
+                    .select("doc_id", "text_hash", sets("text").alias("shingles")))
+        tiled = compared.join(tiles_of(rows, threshold), ["doc_id", "text_hash"]).select("tile", "doc_id", "shingles")
+        return tiled.groupBy("tile").applyInArrow(link, "a long, b long").where("a > b").distinct()
+
+    found = components(links(members))
+    rest = unsettled(members, found).checkpoint()
+    if not rest.isEmpty():
+        found = components(found.unionByName(links(rest)))
+    found = found.withColumnsRenamed({"a": "doc_id", "b": "component_id"})
     named = classes.select("class_id", "doc_id").join(found, "doc_id", "left").select(
         "class_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     return signed.join(named, "class_id", "left").select(
