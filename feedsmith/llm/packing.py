@@ -38,6 +38,7 @@ STRETCH = 128            # longest stretch without a possible cut
 BLOCK_WINDOWS = 128      # windows chosen at a time
 SLICE = 256              # documents tokenised at a time
 REMEMBERED = 350_000     # words whose ids a task remembers, and as many it used before
+REMEMBERED_CHARS = 8_000_000  # of these words; text without spaces is one long word
 LINE = 500               # new words encoded in one call
 MARK = "\x01"            # stands between them; its token is its own
 
@@ -54,6 +55,7 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.chars = 0
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         ends = [i for piece, i in self.tokenizer.get_vocab().items() if piece.removesuffix("</w>")[-1:] in (".", "!", "?")]
         self.sentence_end = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
@@ -61,12 +63,13 @@ class WordTokens:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
+        if len(self.known) > REMEMBERED or self.chars > REMEMBERED_CHARS:
+            self.known, self.older, self.chars = {}, self.known, 0
         new = set(chain.from_iterable(split)).difference(self.known)
         again = new.intersection(self.older)
         self.known.update((word, self.older[word]) for word in again)
         new = list(new - again)
+        self.chars += sum(map(len, new)) + sum(map(len, again))
         for i in range(0, len(new), LINE):
             self.known.update(zip(new[i:i + LINE], self.encode_words(new[i:i + LINE])))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4") for words in split]

@@ -52,7 +52,9 @@ def with_revisits(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     repeated = (records.where(F.octet_length("payload") >= revisit_bytes).groupBy("digest")
                 .agg(F.max("page_id").alias("response_id"), F.count(F.lit(1)).alias("copies"))
                 .where("copies > 1").drop("copies"))
-    return records.join(repeated.hint("shuffle_hash"), "digest", "left").select(
+    # A second join column deals both sides anew, so that a very common payload can be split.
+    again = F.xxhash64("digest")
+    return records.withColumn("again", again).join(repeated.withColumn("again", again).hint("shuffle_hash"), ["digest", "again"], "left").select(
         "page_id", "url", "payload", "digest",
         F.when(F.col("page_id") != F.col("response_id"), F.col("response_id")).alias("refers_to"))
 
