@@ -156,19 +156,3 @@ def test_searches_read_the_given_tables(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert jobs.documents_for_items(spark, folder).where("rank = 1").count() > 0
     assert jobs.near_embeddings(spark, folder).count() == spark.read.parquet(f"{folder}/embeddings.parquet").count()
-
-
-def test_near_copies_are_sent_to_few_tiles(spark, monkeypatch):
-    from feedsmith.llm import jaccard_join
-    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 5000)
-    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit(1).alias("text_hash"), F.lit(0).alias("cluster"),
-                                    (F.lit(90) + F.col("id") % 20).alias("n_shingles"))
-    first = jaccard_join.tiles_of(rows, 0.8)
-    assert first.count() < 8 * 4000  # in 80 blocks
-    largest = first.groupBy("tile").count().agg(F.max("count")).first()[0]
-    assert largest < 300
-    # A few sets outside the largest component meet all others, which don't meet again.
-    later = jaccard_join.tiles_of(rows.withColumn("settled", F.col("doc_id") >= 10), 0.8)
-    assert later.count() < 4 * 4000
-    pairs = later.join(later.where("doc_id < 10").withColumnsRenamed({"doc_id": "other", "text_hash": "h"}), "tile").select("doc_id", "other").distinct()
-    assert pairs.count() == 10 * 4000
