@@ -4,17 +4,18 @@ Terms whose inverse document frequency lies in a band tell documents apart
 without being so rare that one edit removes them.  A fingerprint sorts a
 text's distinct terms in the band and hashes, for each of several random
 subsets of the lexicon, those the subset holds.  Subsets range from the whole
-lexicon to one term in 2048, so that for a text of any length some hold only
+lexicon to one term in 1024, so that for a text of any length some hold only
 one or two of its terms; the share of those subsets on which two fingerprints
-agree estimates how many telling terms the texts share.
+agree estimates how many telling terms the texts share.  Two texts with half of
+their words in common reach ``RELATED`` nearly always, unrelated ones rarely.
 
 Document frequencies cover all documents.  The lexicon sent to the tasks holds
 the terms in the band only: at most (mean distinct terms per document) /
 ``RAREST`` of them, however many documents there are.
 
 Defined results: a null text counts as empty; equal texts have equal
-fingerprints and likeness 1; a text with fewer than ``FEWEST`` terms in the band
-uses all its terms; texts without terms are unlike any other text.
+fingerprints and likeness 1; a text without any term in the band uses all its
+terms; texts without terms are like each other only.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ from pyspark.sql import functions as F
 from feedsmith.llm.words import MIX, hashed
 
 RAREST, COMMONEST = 0.001, 0.1   # shares of all documents between which a term tells them apart
-FEWEST = 4
-LEVELS, PER_LEVEL = 12, 8        # subsets hold one term in 1, 2, 4, ... 2048; eight of each
+LEVELS, PER_LEVEL = 6, 32        # subsets hold one term in 1, 4, 16, ... 1024; 32 of each
+RELATED = 0.08
+TERMS_PLACED = 10_000            # terms of one text that are dealt to the subsets at once
 TERMS_AT_ONCE = 2_000_000
 # ASCII letters in lower case, digits kept, other ASCII characters as spaces.
 PLAIN = bytes(ord(chr(i).lower()) if chr(i).isalnum() or i > 127 else 32 for i in range(128)) + bytes(range(128, 256))
@@ -69,26 +71,28 @@ def telling_terms(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 def subset_factors() -> np.ndarray:
     """Odd random factors.  Each orders the lexicon anew, by hash times factor;
-    the first half, quarter, ... of that order are its subsets."""
+    the first quarter, sixteenth, ... of that order are its subsets."""
     return np.random.default_rng(3).integers(0, 1 << 63, PER_LEVEL, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def fingerprint_of(text: str, lexicon: np.ndarray, factors: np.ndarray) -> str:
-    """Per subset six hexadecimal digits: five of the hash of its terms in the
-    text, one of their number (15: or more)."""
+    """Per subset four hexadecimal digits: 14 bits of the hash of its terms in the
+    text, two of their number (3: or more)."""
     found = terms(text)
     if len(lexicon):
         kept = found[lexicon[np.minimum(np.searchsorted(lexicon, found), len(lexicon) - 1)] == found]
-        found = kept if len(kept) >= FEWEST else found
-    # The smallest subset that holds a term; so do all larger ones of that order.
-    exponent = np.frexp((found[:, None] * factors).astype(np.float64))[1]
-    place = np.clip(64 - exponent, 0, LEVELS - 1) + np.arange(PER_LEVEL) * LEVELS
-    hashes = np.zeros(LEVELS * PER_LEVEL, np.uint64)
-    np.add.at(hashes, place.ravel(), np.repeat((found ^ found >> np.uint64(31)) * MIX, PER_LEVEL))
-    counts = np.bincount(place.ravel(), minlength=LEVELS * PER_LEVEL)
+        found = kept if len(kept) else found
+    hashes, counts = np.zeros(LEVELS * PER_LEVEL, np.uint64), np.zeros(LEVELS * PER_LEVEL, np.int64)
+    for first in range(0, len(found), TERMS_PLACED):
+        part = found[first:first + TERMS_PLACED]
+        # The smallest subset that holds a term; so do all larger ones of that order.
+        exponent = np.frexp((part[:, None] * factors).astype(np.float64))[1]
+        place = (np.clip((64 - exponent) // 2, 0, LEVELS - 1) + np.arange(PER_LEVEL) * LEVELS).ravel()
+        np.add.at(hashes, place, np.repeat((part ^ part >> np.uint64(31)) * MIX, PER_LEVEL))
+        counts += np.bincount(place, minlength=LEVELS * PER_LEVEL)
     hashes, counts = (x.reshape(PER_LEVEL, LEVELS)[:, ::-1].cumsum(axis=1).ravel() for x in (hashes, counts))
-    packed = ((hashes * MIX) >> np.uint64(44) << np.uint64(4)) | np.minimum(counts, 15).astype(np.uint64)
-    return packed.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes().hex()
+    packed = ((hashes * MIX) >> np.uint64(50) << np.uint64(2)) | np.minimum(counts, 3).astype(np.uint64)
+    return packed.astype(">u2").tobytes().hex()
 
 
 def fingerprint(lexicon: np.ndarray, frame: DataFrame, text: str | Column) -> Column:
@@ -107,10 +111,10 @@ def alike(a: str, b: str) -> float:
     """Share of the subsets with one or two terms of a text that agree."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(bytes.fromhex(one), dtype=np.uint8).reshape(-1, 3) for one in (a, b))
-    most = np.maximum(x[:, 2] & 15, y[:, 2] & 15)
+    x, y = (np.frombuffer(bytes.fromhex(one), dtype=">u2") for one in (a, b))
+    most = np.maximum(x & 3, y & 3)
     telling = (most == 1) | (most == 2)
-    return float((x == y).all(axis=1)[telling].mean()) if telling.any() else 0.0
+    return float((x == y)[telling].mean()) if telling.any() else 0.0
 
 
 def likeness(a: str, b: str) -> Column:
