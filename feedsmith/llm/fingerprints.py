@@ -33,6 +33,10 @@ from feedsmith.llm.words import MIX, hashed
 RAREST, COMMONEST = 0.001, 0.1   # shares of all documents between which a term tells them apart
 LEVELS, PER_LEVEL = 6, 32        # subsets hold one term in 1, 4, 16, ... 1024; 32 of each
 RELATED = 0.08
+# The smallest subset that holds a term, by the top bits of its place in an order; and where the subsets of each order start.
+TOP_BITS = np.uint64(64 - 2 * (LEVELS - 1))
+SMALLEST = np.array([LEVELS - 1 - (i.bit_length() + 1) // 2 for i in range(4 ** (LEVELS - 1))])
+FIRST_OF_ORDER = np.arange(PER_LEVEL) * LEVELS
 TERMS_PLACED = 10_000            # terms of one text that are dealt to the subsets at once
 TERMS_AT_ONCE = 2_000_000
 # ASCII letters in lower case, digits kept, other ASCII characters as spaces.
@@ -85,9 +89,8 @@ def fingerprint_of(text: str, lexicon: np.ndarray, factors: np.ndarray) -> str:
     hashes, counts = np.zeros(LEVELS * PER_LEVEL, np.uint64), np.zeros(LEVELS * PER_LEVEL, np.int64)
     for first in range(0, len(found), TERMS_PLACED):
         part = found[first:first + TERMS_PLACED]
-        # The smallest subset that holds a term; so do all larger ones of that order.
-        exponent = np.frexp((part[:, None] * factors).astype(np.float64))[1]
-        place = (np.clip((64 - exponent) // 2, 0, LEVELS - 1) + np.arange(PER_LEVEL) * LEVELS).ravel()
+        # All larger subsets of an order hold the term as well.
+        place = (SMALLEST[part[:, None] * factors >> TOP_BITS] + FIRST_OF_ORDER).ravel()
         np.add.at(hashes, place, np.repeat((part ^ part >> np.uint64(31)) * MIX, PER_LEVEL))
         counts += np.bincount(place, minlength=LEVELS * PER_LEVEL)
     hashes, counts = (x.reshape(PER_LEVEL, LEVELS)[:, ::-1].cumsum(axis=1).ravel() for x in (hashes, counts))
