@@ -148,7 +148,10 @@ def tiles_of(clusters: DataFrame, threshold: float) -> DataFrame:
         pairs("same", lambda i: F.xxhash64("cluster", "band", F.lit(0), F.least(i, own), F.greatest(i, own))),
         pairs("above", lambda i: F.xxhash64("cluster", "band", F.lit(1), own, i)),
         pairs("below", lambda i: F.xxhash64("cluster", F.col("band") - 1, F.lit(1), i, own)))
-    return banded.join(around, ["cluster", "band"]).select("doc_id", "text_hash", F.explode(tile).alias("tile"))
+    # With a further join column both sides are dealt anew, so a large cluster can be split.
+    again = F.xxhash64("cluster", "band")
+    found = banded.withColumn("again", again).join(around.withColumn("again", again), ["cluster", "band", "again"])
+    return found.select("doc_id", "text_hash", F.explode(tile).alias("tile"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8,
