@@ -36,7 +36,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     described = quality_rules.text_statistics(docs.select("doc_id", "text", content.alias("content"))).drop("text").checkpoint()
     rules = quality_rules.learn_rules(*labelled(spark, data_dir, described))
     rejected = described.where(~quality_rules.verdict(rules)).select(F.col("content").alias("_content")).distinct()
-    return docs.join(rejected.hint("shuffle_hash"), content == F.col("_content"), "left_anti")
+    # With a second condition both sides are dealt anew, so a text with very many copies can be split.
+    same = (content == F.col("_content")) & (F.xxhash64(content) == F.xxhash64("_content"))
+    return docs.join(rejected.hint("shuffle_hash"), same, "left_anti")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
