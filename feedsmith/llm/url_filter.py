@@ -11,7 +11,8 @@ others of what to allow, so that words which keep such company (``win``,
 ``cheap``) count as well.
 
 Word counts and odds stay Spark tables of any size.  Each distinct name is joined
-to the words among its substrings and split by those alone.
+to the words among its substrings and split by those alone.  Names and words on
+nearly every page (``com``) are joined so that Spark can split them.
 
 Defined results: a null url, or one without ``://``, has an empty host and
 path and is allowed; repeated rows get the same verdict; extra columns are
@@ -30,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsmith.operators.graph import look_up
 from feedsmith.session import checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -128,7 +130,7 @@ def url_words(pages: DataFrame, counts: DataFrame, known: tuple[str, ...] = UNWA
     matches = (names.select("name", F.explode(substrings(F.col("name"))).alias("word")).join(counts, "word")
                .groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("found")))
     segmented = names.join(matches, "name", "left").select("name", split("name", "found.word", "found.n").alias("words"))
-    found = named.join(segmented, "name").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "at", "words"))).alias("_parts"))
+    found = look_up(named, segmented, "name").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "at", "words"))).alias("_parts"))
 
     def words_of(place: int) -> Column:
         own = F.filter("_parts", lambda part: part["place"] == place)
@@ -158,7 +160,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], unwanted: tuple[s
     counts = word_counts(pages, url, html)
     split = url_words(rows.checkpoint(), counts, unwanted).withColumn("words", F.concat("host_words", "path_words")).checkpoint()
     before, odds = word_odds(split, unwanted)
-    added = split.select("row", F.explode("words").alias("word")).join(odds, "word").groupBy("row").agg(F.sum("adds").alias("added"))
+    added = look_up(split.select("row", F.explode("words").alias("word")), odds, "word").groupBy("row").agg(F.sum("adds").alias("added"))
     # Rounded, as sums differ in their last digits with the order of the rows.
     judged = split.join(added, "row", "left").select(
         "page_id", "host", "path", "words", F.round(F.lit(before) + F.coalesce("added", F.lit(0.0)), 9).alias("odds"),
