@@ -14,7 +14,8 @@ Once no score rises any more, the instances that score ``ACCEPTED`` or more are
 reported wherever they occur, as kind ``context``.
 
 Only texts with digits or an ``@`` are searched, only distinct pattern-instance
-pairs enter the graph, and every score is a sum combined before the shuffle.
+pairs enter the graph, and every score is a sum combined before the shuffle.  Scores
+are joined back so that Spark can split a very common pattern or instance.
 
 Defined results: a null text counts as empty; every row gets its own result,
 also rows that repeat or lack an id; an empty table gives no rows.
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.llm.spans import SPANS, of_kinds, ordered, spans
+from feedsmith.operators.graph import look_up
 from feedsmith.session import checkpoint_dir
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -78,13 +80,13 @@ def trusted_instances(pairs: DataFrame) -> DataFrame:
     distinct ``pattern, instance, seed``."""
     # Patterns with seeds only have nothing to discover.  Those without a seed stay: discovered instances may lead to them.
     useful = pairs.groupBy("pattern").agg(F.min("seed").alias("_all")).where("_all = 0").select("pattern")
-    pairs = pairs.join(useful, "pattern").withColumn("score", F.col("seed").cast("double")).checkpoint()
+    pairs = look_up(pairs, useful, "pattern").withColumn("score", F.col("seed").cast("double")).checkpoint()
     risen = 1.0
     while risen > STILL:  # scores only rise, and stay under 1
         patterns = pairs.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + FEW)).alias("trust"))
-        instances = (pairs.join(patterns, "pattern").groupBy("instance")
+        instances = (look_up(pairs, patterns, "pattern").groupBy("instance")
                      .agg((1 - F.exp(F.sum(F.log1p(-F.col("trust"))))).alias("found")))
-        pairs = (pairs.join(instances, "instance")
+        pairs = (look_up(pairs, instances, "instance")
                  .select("pattern", "instance", "seed", F.greatest("score", "found").alias("score"), F.col("score").alias("before")).checkpoint())
         risen = pairs.agg(F.max(F.col("score") - F.col("before"))).first()[0] or 0
         pairs = pairs.drop("before")
@@ -105,7 +107,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
                             F.lower(F.regexp_extract("span.before", r"(\p{L}+\W+\p{L}+)\W*$", 1)).alias("pattern"),
                             F.when(F.col("span.kind") == "context", 0).otherwise(1).alias("seed"))
     pairs = instances.where("pattern != ''").groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
-    added = (instances.where("seed = 0").join(trusted_instances(pairs), "instance")
+    added = (look_up(instances.where("seed = 0"), trusted_instances(pairs), "instance")
              .groupBy("row").agg(F.collect_list("span").alias("added")))
     every = F.concat("known", F.coalesce("added", F.array().cast(SPANS)))
     return found.join(added, "row", "left").select("doc_id", ordered(every, KINDS, by_start=False).alias("spans"))
