@@ -17,7 +17,12 @@ def running(rows: DataFrame, keys: list[str], chunk: str, order: str, value: Col
             total: Callable[[Column], Column] = F.sum, with_own: bool = True) -> DataFrame:
     """Add ``name``, the sum or maximum of ``value`` over the group's rows up to and
     with each row's ``order``, a whole number; without those of equal ``order`` if
-    not ``with_own``.  ``chunk`` must rise with ``order``."""
+    not ``with_own``.  ``chunk`` must rise with ``order``.  Rows without a key or
+    chunk are left out."""
+    # The join below would drop them too, but on one of its sides only: the two would
+    # then differ and what gives the rows would be computed for each.
+    for column in [*keys, chunk]:
+        rows = rows.where(F.col(column).isNotNull())
     rows = rows.withColumn("_value", value)
     inside = Window.partitionBy(*keys, chunk).orderBy(order).rangeBetween(Window.unboundedPreceding, 0 if with_own else -1)
     chunks = rows.groupBy(*keys, chunk).agg(total(F.col("_value")).alias("_chunk"))

@@ -43,6 +43,13 @@ def test_scan_reads_only_needed_columns(spark, sf):
     assert "content_name" not in schema and "device_id" not in schema
 
 
+def test_viewing_sessions_clean_the_feed_once(spark, sf):
+    sessions = jobs.viewing_sessions(spark, sf)
+    sessions.collect()
+    final = _plan(sessions).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1, "the views are shared by all steps that need them"
+
+
 def test_keep_latest_is_idempotent(spark, sf):
     once = jobs.keep_latest(spark, sf)
     assert rows_of_spark(keep_latest(once)) == rows_of_spark(once)
