@@ -4,9 +4,11 @@ tests."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from feedsmith.operators.quality import file_quality
 from feedsmith.plans.reports import late_rows_report, resent_files, split_quarantine
 
 COLS = ["iduser", "start_watching", "device_id", "province", "city", "content_name",
@@ -60,3 +62,17 @@ def test_quarantine_takes_the_first_reason(spark):
     assert [r["reason"] for r in bad.orderBy(F.monotonically_increasing_id()).collect()] == [
         "missing_id", "id_out_of_range", "bad_time", "negative_play_time", "id_out_of_range", "missing_id"]
     assert passed.count() == 1
+
+
+def test_file_quality_tells_similar_rows_apart_and_moves_no_text(spark):
+    # Made-up rows: values that read the same when joined, and nulls beside their marks.
+    row = {"user_id": 1, "start_watching": "1/2/2025 3:04", "session_id": "ab", "province": "c", "city": None, "event_type": "T",
+           "play_time_ms": -5, "content_type": "-", "device_type": None, "source_file": "f"}
+    rows = [row, row, row | {"session_id": "a", "province": "bc"}, row | {"content_type": None, "device_type": "-"},
+            row | {"user_id": -1, "start_watching": "x"}, row | {"source_file": None}]
+    schema = ", ".join(f"{c} {'decimal(38,9)' if c in ('user_id', 'play_time_ms') else 'string'}" for c in row)
+    numbers = {"user_id", "play_time_ms"}
+    report = file_quality(spark.createDataFrame([tuple(Decimal(v) if c in numbers else v for c, v in r.items()) for r in rows], schema))
+    assert {tuple(r) for r in report.collect()} == {("f", 5, 1, 10, 1, 1, 5), (None, 1, 0, 2, 0, 0, 1)}
+    moved = [line for line in report._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange" in line]
+    assert moved and not any("province" in line for line in moved)
