@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedsmith.operators.packed import repair_packed_rows
 from feedsmith.operators.summaries import users_by_content_type, users_by_province
 from feedsmith.plans import loads
-from feedsmith.sources.lines import parse_lines
+from feedsmith.sources.lines import line_parser, parse_lines
 
 HEADER = ("Iduser,start watching,Device Id,Province,City,Content Name,"
           "Playing Time Millisecond,Content Type,Device Type")
@@ -160,6 +160,14 @@ def test_headers_in_another_order(spark):
     assert (row["iduser"], row["device_id"], row["start_watching"]) == ("101", "d1", "5/1/2023 8:00")
 
 
+def test_one_parser_takes_files_with_other_headers(spark):
+    parse = line_parser("plain")
+    # Made-up files of one row each.
+    for header, row in [(HEADER, "101,5/1/2023 8:00,d1"), ("Device Id,start watching,Iduser", "d1,5/1/2023 8:00,101")]:
+        found = parse(_lines(spark, [header, row])).first()
+        assert (found["iduser"], found["device_id"], found["start_watching"], found["n_fields"]) == ("101", "d1", "5/1/2023 8:00", 3)
+
+
 def test_lines_with_too_many_fields_are_set_aside(spark):
     rows, rejected = parse_lines(_lines(spark, [HEADER, "1,2,3,4,5,6,7,8,9,10", "1,2"]), "plain")
     assert [r["line_no"] for r in rejected.collect()] == [2]
